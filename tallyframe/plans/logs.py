@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.logs import first_marker_label, log_host, log_level, log_time
 from tallyframe.operators.aggregates import count_classes
+from tallyframe.plans.sql_parts import LOG_TIMED
 
 # Label rules in priority order: (marker substring, label).
 QUALITY_RULES = [("GOOD", "GOOD"), ("BAD", "BAD")]
@@ -51,3 +52,29 @@ def log_quality_by_hour(log_lines: DataFrame) -> DataFrame:
 def log_level_counts(log_lines: DataFrame) -> DataFrame:
     t = timed_lines(log_lines)
     return t.groupBy(F.to_date("time").alias("day"), "host", "level").agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LOG_LINE_LABELS_SQL = """
+SELECT line_id, CASE WHEN contains(line, 'GOOD') THEN 'GOOD' WHEN contains(line, 'BAD') THEN 'BAD' END AS label
+FROM log_lines
+"""
+
+RECORD_QUALITY_SQL = """
+SELECT CAST(count(*) FILTER (WHERE contains(line, 'GOOD')) AS BIGINT) AS good,
+  CAST(count(*) FILTER (WHERE NOT contains(line, 'GOOD') AND contains(line, 'BAD')) AS BIGINT) AS bad
+FROM log_lines
+"""
+
+LOG_QUALITY_BY_HOUR_SQL = f"""
+WITH {LOG_TIMED}
+SELECT date_trunc('hour', time) AS hour, host, count(*) AS n_lines,
+  count(*) FILTER (WHERE label = 'GOOD') AS good, count(*) FILTER (WHERE label = 'BAD') AS bad
+FROM log_t GROUP BY 1, 2
+"""
+
+LOG_LEVEL_COUNTS_SQL = f"""
+WITH {LOG_TIMED}
+SELECT CAST(time AS DATE) AS day, host, level, count(*) AS n FROM log_t GROUP BY 1, 2, 3
+"""

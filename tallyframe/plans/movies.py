@@ -20,6 +20,7 @@ from tallyframe.operators.sets import union_tagged
 from tallyframe.plans.parsing import MOVIE_SEP, RATING_SEP, distinct_ratings, parse_ratings_full
 from tallyframe.plans.upserts import current_movies
 from tallyframe.sinks.text import as_text
+from tallyframe.plans.sql_parts import MOVIE_CURRENT, MOVIE_PARSED, RATING_PARSED
 
 POOR_RATING = "1"
 
@@ -179,3 +180,102 @@ def top_rated_movies(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 2
 def approx_distinct_raters_per_movie(rating_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     r = rating_fields(rating_lines)
     return r.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("est_users"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RATING3 = """
+r3 AS (
+  SELECT line_id, string_split(regexp_replace(line, '\\r$', ''), '::') AS f FROM rating_lines
+),
+r3v AS (SELECT line_id, f[1] AS user_id, f[2] AS movie_id, f[3] AS rating FROM r3 WHERE len(f) >= 3)"""
+
+MOVIE_RATING_COUNTS_SQL = f"""
+WITH {_RATING3}
+SELECT movie_id, count(*) AS n_ratings, count(*) FILTER (WHERE rating = '1') AS n_ones FROM r3v GROUP BY movie_id
+"""
+
+POORLY_RATED_SQL = f"""
+WITH {_RATING3}, {MOVIE_CURRENT},
+poor AS (SELECT movie_id FROM r3v WHERE rating = '1' GROUP BY movie_id HAVING count(*) > 10)
+SELECT p.movie_id, m.genres AS genre, 'Genre = ' || coalesce(m.genres, 'null') AS report
+FROM poor p LEFT JOIN movie_cur m USING (movie_id)
+"""
+
+POORLY_RATED_BY_GENRE_SQL = f"""
+WITH {_RATING3}, {MOVIE_CURRENT},
+poor AS (SELECT movie_id FROM r3v WHERE rating = '1' GROUP BY movie_id HAVING count(*) > 10),
+pg AS (SELECT p.movie_id, m.genres FROM poor p LEFT JOIN movie_cur m USING (movie_id)),
+parts AS (
+  SELECT movie_id, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM pg WHERE genres IS NOT NULL
+  UNION ALL
+  SELECT movie_id, NULL FROM pg WHERE genres IS NULL
+)
+SELECT genre, count(DISTINCT movie_id) AS n_movies FROM parts GROUP BY genre
+"""
+
+MOVIE_RATING_UNION_SQL = f"""
+WITH {_RATING3}, {MOVIE_PARSED}
+SELECT 'movie' AS source, line_id, movie_id AS key, genres AS value FROM movie_p WHERE n >= 3
+UNION ALL
+SELECT 'rating', line_id, movie_id, rating FROM r3v
+"""
+
+SORTED_MOVIE_IDS_SQL = f"""
+WITH {MOVIE_PARSED}
+SELECT row_number() OVER (ORDER BY movie_id, line_id) AS pos, movie_id, line_id FROM movie_p WHERE n >= 3
+"""
+
+GENRE_RATING_PROFILE_SQL = f"""
+WITH {RATING_PARSED}, {MOVIE_CURRENT},
+mg AS (
+  SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre
+  FROM movie_cur WHERE genres <> '(no genres listed)'
+)
+SELECT genre, count(*) AS n_ratings, avg(stars) AS avg_stars, count(DISTINCT r.movie_id) AS n_movies
+FROM rating_d r JOIN mg USING (movie_id) GROUP BY genre
+"""
+
+UNRATED_MOVIES_SQL = f"""
+WITH {_RATING3}, {MOVIE_CURRENT}
+SELECT movie_id, title FROM movie_cur WHERE movie_id NOT IN (SELECT movie_id FROM r3v WHERE movie_id IS NOT NULL)
+"""
+
+RATINGS_WITHOUT_MOVIE_SQL = f"""
+WITH {RATING_PARSED}, {MOVIE_CURRENT}
+SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
+FROM rating_d WHERE movie_id NOT IN (SELECT movie_id FROM movie_cur) GROUP BY movie_id
+"""
+
+MOVIE_RATING_HISTOGRAM_SQL = f"""
+WITH {RATING_PARSED}
+SELECT movie_id, stars, count(*) AS n FROM rating_d GROUP BY 1, 2
+"""
+
+RATING_ACTIVITY_DAILY_SQL = f"""
+WITH {RATING_PARSED}
+SELECT CAST(rated_at AS DATE) AS day, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+  count(DISTINCT movie_id) AS n_movies
+FROM rating_d GROUP BY 1
+"""
+
+LATE_RATING_REPORT_SQL = f"""
+WITH {RATING_PARSED},
+d AS (SELECT CAST(arrived_at AS DATE) AS day, epoch(arrived_at) - epoch(rated_at) AS delay FROM rating_ok)
+SELECT day, count(*) AS n_lines, count(*) FILTER (WHERE delay > 3600) AS n_late, CAST(max(delay) AS BIGINT) AS max_delay
+FROM d GROUP BY day
+"""
+
+RATINGS_PER_USER_SQL = f"""
+WITH {RATING_PARSED}
+SELECT user_id, count(*) AS n_ratings, avg(stars) AS avg_stars FROM rating_d GROUP BY user_id
+"""
+
+TOP_RATED_MOVIES_SQL = f"""
+WITH {RATING_PARSED}, {MOVIE_CURRENT},
+pm AS (SELECT movie_id, count(*) AS n_ratings, avg(stars) AS avg_stars FROM rating_d GROUP BY movie_id HAVING count(*) >= 50)
+SELECT CAST(row_number() OVER (ORDER BY avg_stars DESC, n_ratings DESC, movie_id) AS INTEGER) AS rank,
+  pm.movie_id, m.title, n_ratings, avg_stars
+FROM pm LEFT JOIN movie_cur m USING (movie_id)
+QUALIFY rank <= 20
+"""

@@ -22,6 +22,7 @@ from tallyframe.functions.fields import (
     to_date_mdy,
     to_int32,
 )
+from tallyframe.plans.sql_parts import MOVIE_PARSED, RATING_PARSED, TXN_PARSED, USER_PARSED, int_ok
 
 TXN_SEP = ","
 USER_SEP = ","
@@ -266,3 +267,76 @@ def transaction_file_audit(txn_lines: DataFrame) -> DataFrame:
         F.min("line_id").alias("first_line_id"),
         F.max("line_id").alias("last_line_id"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+PARSE_TRANSACTIONS_SQL = f"""
+WITH {TXN_PARSED}
+SELECT line_id, txn_id, txn_date, cust_id, amount, product, city, pay_type, status FROM txn_p
+"""
+
+PARSE_USERS_SQL = f"""
+WITH {USER_PARSED}
+SELECT line_id, cust_id, email, name,
+  CASE WHEN t = '' THEN 'empty' WHEN n < 3 THEN 'too_few_fields' WHEN email = '' THEN 'no_email' ELSE 'ok' END AS status
+FROM user_p
+"""
+
+EMPLOYEE_PARSED = f"""
+emp_s AS (SELECT line_id, regexp_replace(line, '\\r$', '') AS t FROM employee_lines),
+emp_f AS (SELECT line_id, t, string_split(t, ' ') AS f FROM emp_s),
+emp_p AS (
+  SELECT line_id, f[1] AS emp_id, f[2] AS name, f[3] AS emp_type,
+    CASE WHEN {int_ok('f[4]')} THEN TRY_CAST(f[4] AS INTEGER) END AS salary,
+    CASE WHEN t = '' THEN 'empty' WHEN len(f) < 4 THEN 'too_few_fields'
+         WHEN NOT {int_ok('f[4]')} THEN 'bad_salary' ELSE 'ok' END AS status
+  FROM emp_f
+)"""
+
+PARSE_EMPLOYEES_SQL = f"""
+WITH {EMPLOYEE_PARSED}
+SELECT line_id, emp_id, name, emp_type, salary, status FROM emp_p
+"""
+
+PARSE_MOVIES_SQL = f"""
+WITH {MOVIE_PARSED}
+SELECT line_id, movie_id, title, genres,
+  CASE WHEN genres IS NULL THEN NULL WHEN genres = '(no genres listed)' THEN CAST([] AS VARCHAR[])
+       ELSE string_split(genres, '|') END AS genre_list,
+  CASE WHEN t = '' THEN 'empty' WHEN n < 3 THEN 'too_few_fields' ELSE 'ok' END AS status
+FROM movie_p
+"""
+
+PARSE_RATINGS_SQL = f"""
+WITH {RATING_PARSED}
+SELECT line_id, user_id, movie_id, rating, stars, rated_at, arrived_at, status FROM rating_p
+"""
+
+VALIDATION_REPORT_SQL = f"""
+WITH {TXN_PARSED}, {USER_PARSED}, {EMPLOYEE_PARSED}, {MOVIE_PARSED}, {RATING_PARSED}
+SELECT 'txn_lines' AS source, status, count(*) AS n FROM txn_p GROUP BY status
+UNION ALL
+SELECT 'user_lines', CASE WHEN t = '' THEN 'empty' WHEN n < 3 THEN 'too_few_fields'
+                          WHEN email = '' THEN 'no_email' ELSE 'ok' END AS status, count(*) FROM user_p GROUP BY 2
+UNION ALL
+SELECT 'employee_lines', status, count(*) FROM emp_p GROUP BY status
+UNION ALL
+SELECT 'movie_lines', CASE WHEN t = '' THEN 'empty' WHEN n < 3 THEN 'too_few_fields' ELSE 'ok' END, count(*)
+FROM movie_p GROUP BY 2
+UNION ALL
+SELECT 'rating_lines', status, count(*) FROM rating_p GROUP BY status
+"""
+
+TRANSACTION_FILE_AUDIT_SQL = f"""
+WITH {TXN_PARSED}
+SELECT src_file, count(*) AS n_lines,
+  count(*) FILTER (WHERE status = 'ok') AS n_ok,
+  count(*) FILTER (WHERE status = 'empty') AS n_empty,
+  count(*) FILTER (WHERE status = 'too_few_fields') AS n_too_few_fields,
+  count(*) FILTER (WHERE status = 'bad_amount') AS n_bad_amount,
+  count(*) FILTER (WHERE status = 'bad_date') AS n_bad_date,
+  min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM txn_p GROUP BY src_file
+"""

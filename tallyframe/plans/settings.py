@@ -65,3 +65,18 @@ def xml_file_summary(xml_files: DataFrame) -> DataFrame:
         F.size(F.filter(names, lambda n: n == "")).cast("bigint").alias("n_unnamed"),
         has_cut_record("content").alias("truncated"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TAGGED_RECORD_SPANS_SQL = """
+WITH p AS (SELECT file_id, string_split(content, '</property>') AS pieces FROM xml_files),
+q AS (
+  SELECT file_id, list_filter(
+    list_transform(pieces[1:len(pieces) - 1],
+      lambda x: CASE WHEN strpos(x, '<property>') > 0 THEN substr(x, strpos(x, '<property>')) || '</property>' END),
+    lambda y: y IS NOT NULL) AS recs
+  FROM p
+)
+SELECT file_id, CAST(generate_subscripts(recs, 1) AS INTEGER) AS ordinal, unnest(recs) AS fragment FROM q
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyframe.functions.fields import field, is_int32, split_fields
 from tallyframe.operators.aggregates import int_div, integer_avg_by_key, last_by_key
 from tallyframe.plans.parsing import EMPLOYEE_SEP, ok_rows, parse_employees_full
+from tallyframe.plans.parsing import EMPLOYEE_PARSED
+from tallyframe.plans.sql_parts import int_ok
 
 PERMANENT = "permanent"
 
@@ -86,3 +88,36 @@ def salary_rank_within_type(employee_lines: DataFrame) -> DataFrame:
 def approx_salary_median_by_type(employee_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     cur = current_staff(employee_lines)
     return cur.groupBy("emp_type").agg(F.percentile_approx("salary", 0.5, accuracy).alias("median_salary"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+AVERAGE_SALARY_SQL = f"""
+WITH emp_s AS (SELECT regexp_replace(line, '\\r$', '') AS t FROM employee_lines),
+emp_f AS (SELECT string_split(t, ' ') AS f FROM emp_s),
+valid AS (SELECT f[3] AS emp_type, CAST(f[4] AS BIGINT) AS salary FROM emp_f WHERE len(f) >= 4 AND {int_ok('f[4]')})
+SELECT CASE WHEN emp_type = 'permanent' THEN 1 ELSE 0 END AS bucket, emp_type,
+  CAST(CASE WHEN sum(salary) >= 0 THEN sum(salary) // count(*) ELSE -((-sum(salary)) // count(*)) END AS INTEGER)
+    AS avg_salary
+FROM valid GROUP BY emp_type
+"""
+
+_CURRENT_STAFF = f"""{EMPLOYEE_PARSED},
+staff AS (
+  SELECT emp_id, emp_type, salary FROM emp_p WHERE status = 'ok'
+  QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY line_id DESC) = 1
+)"""
+
+EMPLOYEE_TYPE_STATS_SQL = f"""
+WITH {_CURRENT_STAFF}
+SELECT emp_type, count(*) AS n_employees, min(salary) AS min_salary, max(salary) AS max_salary,
+  CAST(CASE WHEN sum(salary) >= 0 THEN sum(salary) // count(*) ELSE -((-sum(salary)) // count(*)) END AS INTEGER)
+    AS avg_salary
+FROM staff GROUP BY emp_type
+"""
+
+SALARY_RANK_WITHIN_TYPE_SQL = f"""
+WITH {_CURRENT_STAFF}
+SELECT emp_id, emp_type, salary, CAST(rank() OVER (PARTITION BY emp_type ORDER BY salary DESC) AS INTEGER) AS salary_rank
+FROM staff
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.fields import tokens
 from tallyframe.operators.aggregates import count_by_key
 from tallyframe.operators.order import top_k
+from tallyframe.plans.sql_parts import TAG_TOKENS
 
 
 def explode_tokens(lines: DataFrame, sep: str = ",", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -47,3 +48,15 @@ def approx_heavy_tags(tag_lines: DataFrame, share: float = 0.01, k: int = 1000)
     return heavy_hitters(explode_tokens(tag_lines), "token", share=share, k=k).select(
         "token", F.col("n").alias("est_n")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TOKEN_FREQUENCIES_SQL = f"WITH {TAG_TOKENS} SELECT token, count(*) AS n FROM tag_t GROUP BY token"
+
+TOKEN_FREQUENCIES_BY_FILE_SQL = f"WITH {TAG_TOKENS} SELECT src_file, token, count(*) AS n FROM tag_t GROUP BY 1, 2"
+
+TOP_TOKENS_SQL = f"""
+WITH {TAG_TOKENS}, c AS (SELECT token, count(*) AS n FROM tag_t GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank, token, n FROM c QUALIFY rank <= 100
+"""

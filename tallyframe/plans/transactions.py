@@ -23,6 +23,8 @@ from tallyframe.operators.aggregates import count_by_key, max_by_key, sum_by_key
 from tallyframe.operators.joins import lookup_join, without_match
 from tallyframe.operators.order import top_k_per_group
 from tallyframe.plans.parsing import TXN_SEP, ok_rows, parse_transactions_full
+from tallyframe.plans.sql_parts import TXN_CURRENT, TXN_PARSED, USER_CURRENT, int_ok
+from tallyframe.plans.sql_parts import ascii_lower as ascii_lower_sql
 from tallyframe.plans.upserts import current_transactions, current_users, usable_user_rows
 from tallyframe.sinks.text import as_text
 
@@ -291,3 +293,132 @@ def city_name_variants(txn_lines: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("city")).alias("variants"), F.sum("n").alias("n_lines")
     )
     return agg.where(F.size("variants") >= 2)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CREDIT = ascii_lower_sql("f[7]") + " = 'credit'"
+
+CREDIT_TOTALS_SQL = f"""
+WITH {TXN_PARSED}
+SELECT f[6] AS city, sum(CAST(f[4] AS BIGINT)) AS total
+FROM txn_p
+WHERE n >= 7 AND {_CREDIT} AND {int_ok('f[4]')}
+GROUP BY f[6]
+"""
+
+CREDIT_TRANSACTIONS_SQL = f"""
+WITH {TXN_PARSED}
+SELECT line_id, f[1] AS txn_id, f[6] AS city, f[4] AS amount FROM txn_p WHERE n >= 7 AND {_CREDIT}
+"""
+
+MAX_SALE_SQL = f"""
+WITH {TXN_PARSED}
+SELECT f[5] || '_' || f[6] AS product_city, CAST(greatest(max(CAST(f[4] AS INTEGER)), 0) AS INTEGER) AS max_amount
+FROM txn_p WHERE n >= 6 AND {int_ok('f[4]')}
+GROUP BY 1
+"""
+
+MAX_AMOUNT_BY_PRODUCT_AND_CITY_SQL = f"""
+WITH {TXN_PARSED}
+SELECT f[5] AS product, f[6] AS city, CAST(greatest(max(CAST(f[4] AS INTEGER)), 0) AS INTEGER) AS max_amount
+FROM txn_p WHERE n >= 6 AND {int_ok('f[4]')}
+GROUP BY 1, 2
+"""
+
+TOP_TRANSACTION_SQL = f"""
+WITH {TXN_PARSED},
+valid AS (
+  SELECT f[1] AS txn_id, f[2] AS txn_date, f[3] AS cust_id, CAST(f[4] AS INTEGER) AS amount, f[5] AS product
+  FROM txn_p WHERE n >= 5 AND {int_ok('f[4]')}
+),
+winners AS (
+  SELECT cust_id, amount, product, txn_date FROM valid WHERE amount > 0
+  QUALIFY row_number() OVER (PARTITION BY cust_id ORDER BY amount DESC, txn_id) = 1
+),
+custs AS (SELECT DISTINCT cust_id FROM valid)
+SELECT c.cust_id, coalesce(w.amount, 0) AS amount, w.product, w.txn_date,
+  'Max amount = ' || CAST(coalesce(w.amount, 0) AS VARCHAR) || ' & product = ' || coalesce(w.product, 'null')
+    || ' & date = ' || coalesce(w.txn_date, 'null') AS report
+FROM custs c LEFT JOIN winners w USING (cust_id)
+"""
+
+ENRICH_TRANSACTIONS_SQL = f"""
+WITH {TXN_PARSED}, {USER_CURRENT}
+SELECT t.line_id, t.f[3] AS cust_id, t.f[4] AS amount, t.f[5] AS product, u.email || ' ' || u.name AS address,
+  'amount = ' || coalesce(t.f[4], 'null') || ' & product = ' || coalesce(t.f[5], 'null') || ' & address ='
+    || coalesce(u.email || ' ' || u.name, 'null') AS report
+FROM txn_p t LEFT JOIN user_cur u ON u.cust_id = t.f[3]
+WHERE t.n >= 5
+"""
+
+MONTHLY_PRODUCT_SALES_SQL = f"""
+WITH {TXN_CURRENT}
+SELECT strftime(txn_date, '%Y-%m') AS month, product, count(*) AS n_txn, sum(CAST(amount AS BIGINT)) AS total
+FROM txn_cur GROUP BY 1, 2
+"""
+
+DAILY_CITY_CREDIT_TOTALS_SQL = f"""
+WITH {TXN_CURRENT}
+SELECT txn_date, city, count(*) AS n_txn, sum(CAST(amount AS BIGINT)) AS total
+FROM txn_cur WHERE {ascii_lower_sql('pay_type')} = 'credit' GROUP BY 1, 2
+"""
+
+TOP_CUSTOMERS_PER_CITY_SQL = f"""
+WITH {TXN_CURRENT},
+spend AS (SELECT city, cust_id, sum(CAST(amount AS BIGINT)) AS spend FROM txn_cur GROUP BY 1, 2)
+SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY spend DESC, cust_id) AS INTEGER) AS rank, cust_id, spend
+FROM spend QUALIFY rank <= 3
+"""
+
+CUSTOMER_PURCHASE_SPAN_SQL = f"""
+WITH {TXN_CURRENT}
+SELECT cust_id, min(txn_date) AS first_date, max(txn_date) AS last_date, count(*) AS n_txn,
+  count(DISTINCT txn_date) AS active_days
+FROM txn_cur GROUP BY cust_id
+"""
+
+REFUND_RATE_BY_PRODUCT_SQL = f"""
+WITH {TXN_CURRENT}
+SELECT product, count(*) AS n_txn, count(*) FILTER (WHERE amount < 0) AS n_refunds,
+  (count(*) FILTER (WHERE amount < 0)) / count(*) AS refund_share
+FROM txn_cur GROUP BY product
+"""
+
+CUSTOMER_SPEND_TOTALS_SQL = f"""
+WITH {TXN_CURRENT}
+SELECT cust_id, count(*) AS n_txn, sum(CAST(amount AS BIGINT)) AS total, count(*) FILTER (WHERE amount < 0) AS n_refunds
+FROM txn_cur GROUP BY cust_id
+"""
+
+CUSTOMER_SPEND_REPORT_SQL = f"""
+WITH {TXN_CURRENT}, {USER_CURRENT},
+spend AS (SELECT cust_id, count(*) AS n_txn, sum(CAST(amount AS BIGINT)) AS total FROM txn_cur GROUP BY cust_id)
+SELECT s.cust_id, u.email, u.name, s.n_txn, s.total FROM spend s LEFT JOIN user_cur u USING (cust_id)
+"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""
+WITH {TXN_CURRENT}, {USER_CURRENT}
+SELECT cust_id, count(*) AS n_txn, sum(CAST(amount AS BIGINT)) AS total
+FROM txn_cur WHERE cust_id NOT IN (SELECT cust_id FROM user_cur WHERE cust_id IS NOT NULL)
+GROUP BY cust_id
+"""
+
+CUSTOMERS_WITHOUT_TRANSACTIONS_SQL = f"""
+WITH {TXN_PARSED}, {USER_CURRENT}
+SELECT cust_id, email FROM user_cur
+WHERE NOT EXISTS (SELECT 1 FROM txn_p WHERE txn_p.status = 'ok' AND txn_p.cust_id = user_cur.cust_id)
+"""
+
+DUPLICATE_TRANSACTIONS_SQL = f"""
+WITH {TXN_PARSED}
+SELECT txn_id, count(*) AS n_lines, count(DISTINCT t) AS n_variants, min(line_id) AS first_line_id,
+  max(line_id) AS last_line_id
+FROM txn_p WHERE status = 'ok' GROUP BY txn_id HAVING count(*) > 1
+"""
+
+CITY_NAME_VARIANTS_SQL = f"""
+WITH {TXN_PARSED}
+SELECT lower(trim(f[6], ' ')) AS norm, list_sort(list(DISTINCT f[6])) AS variants, count(*) AS n_lines
+FROM txn_p WHERE n >= 6 GROUP BY 1 HAVING count(DISTINCT f[6]) >= 2
+"""

@@ -19,6 +19,7 @@ from tallyframe.plans.parsing import (
     parse_transactions_full,
     parse_users_full,
 )
+from tallyframe.plans.sql_parts import MOVIE_CURRENT, TXN_CURRENT, USER_CURRENT
 
 TXN_FIELDS = ["txn_date", "cust_id", "amount", "product", "city", "pay_type", "line_id"]
 TXN_STATE_COLUMNS = ["txn_id", *TXN_FIELDS, "n_versions"]
@@ -77,3 +78,11 @@ def reduce_movies(rows: DataFrame) -> DataFrame:
 def current_movies(movie_lines: DataFrame) -> DataFrame:
     """Final state of the movie catalogue: one row per movie_id from its latest usable line."""
     return reduce_movies(usable_movie_rows(movie_lines)).select(*MOVIE_STATE_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+TRANSACTION_UPSERT_SQL = f"WITH {TXN_CURRENT} SELECT * FROM txn_cur"
+USER_DIRECTORY_UPSERT_SQL = f"WITH {USER_CURRENT} SELECT * FROM user_cur"
+MOVIE_CATALOG_UPSERT_SQL = f"WITH {MOVIE_CURRENT} SELECT * FROM movie_cur"

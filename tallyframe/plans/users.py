@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyframe.functions.fields import ascii_lower
 from tallyframe.operators.graph import connected_components, with_component_sizes
 from tallyframe.plans.upserts import current_users, usable_user_rows
+from tallyframe.plans.sql_parts import USER_CURRENT, USER_PARSED
+from tallyframe.plans.sql_parts import ascii_lower as ascii_lower_sql
 
 
 def shared_email_groups(user_lines: DataFrame) -> DataFrame:
@@ -37,3 +39,24 @@ def customer_email_clusters(user_lines: DataFrame) -> DataFrame:
     return labels.select(
         F.col("node").alias("cust_id"), F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SHARED_EMAIL_GROUPS_SQL = f"""
+WITH {USER_CURRENT}
+SELECT {ascii_lower_sql('email')} AS email, count(*) AS n_customers, list_sort(list(cust_id)) AS cust_ids
+FROM user_cur WHERE email <> '' GROUP BY 1 HAVING count(*) >= 2
+"""
+
+CUSTOMER_EMAIL_CLUSTERS_SQL = f"""
+WITH RECURSIVE {USER_PARSED},
+u AS (SELECT cust_id, {ascii_lower_sql('email')} AS email FROM user_p WHERE n >= 3),
+e AS (SELECT DISTINCT a.cust_id AS x, b.cust_id AS y FROM u a JOIN u b ON a.email = b.email WHERE a.email <> ''),
+reach(x, y) AS (
+  SELECT DISTINCT cust_id, cust_id FROM u
+  UNION
+  SELECT reach.x, e.y FROM reach JOIN e ON reach.y = e.x
+)
+SELECT x AS cust_id, min(y) AS cluster_id, count(DISTINCT y) AS cluster_size FROM reach GROUP BY x
+"""
