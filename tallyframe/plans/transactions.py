@@ -22,7 +22,7 @@ from tallyframe.functions.fields import (
 from tallyframe.operators.aggregates import count_by_key, max_by_key, sum_by_key, top_record_by_key
 from tallyframe.operators.joins import lookup_join, without_match
 from tallyframe.operators.order import top_k_per_group
-from tallyframe.plans.parsing import TXN_SEP, ok_rows, parse_transactions_full
+from tallyframe.plans.parsing import TXN_SEP, ok_rows, parse_transactions_full, parse_users_full
 from tallyframe.plans.sql_parts import TXN_CURRENT, TXN_PARSED, USER_CURRENT, int_ok
 from tallyframe.plans.sql_parts import ascii_lower as ascii_lower_sql
 from tallyframe.plans.upserts import current_transactions, current_users, usable_user_rows
@@ -179,7 +179,7 @@ def enrich_transactions(txn_lines: DataFrame, user_lines: DataFrame) -> DataFram
 def enrich_rejects(txn_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
     t = _split(txn_lines).where(F.col("_n") < 5)
     txn = _reject(t, F.lit("too_few_fields")).withColumn("source", F.lit("txn_lines"))
-    u = usable_user_rows(user_lines).select("line_id").join(user_lines, "line_id", "right_anti")
+    u = parse_users_full(user_lines).where(F.col("n_fields") < 3)
     users = u.select("line_id", "src_file", "line", F.lit("too_few_fields").alias("reason")).withColumn(
         "source", F.lit("user_lines")
     )
