@@ -111,3 +111,14 @@ def epoch_seconds_to_utc(seconds: str | Column) -> Column:
 def utc_day(ts: str | Column) -> Column:
     """Calendar day of a UTC wall-clock TIMESTAMP_NTZ."""
     return F.to_date(col(ts))
+
+
+def utc_instant(wall: str | Column) -> Column:
+    """A UTC wall-clock TIMESTAMP_NTZ as an instant (TIMESTAMP), whatever the session time zone."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(wall))
+    return F.timestamp_micros(micros)
+
+
+def utc_wall(instant: str | Column) -> Column:
+    """An instant (TIMESTAMP) as its UTC wall-clock TIMESTAMP_NTZ."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(instant)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

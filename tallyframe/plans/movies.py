@@ -68,12 +68,21 @@ def poorly_rated_counts(rating_lines: DataFrame, more_than: int = 10) -> DataFra
     return count_having(rating_fields(rating_lines), "movie_id", F.col("rating") == POOR_RATING, more_than, "n_ones")
 
 
+def current_genre_strings(movie_lines: DataFrame) -> DataFrame:
+    """``movie_id, genre``: the whole genres field of each movie's current catalogue line."""
+    return current_movies(movie_lines).select("movie_id", F.col("genres").alias("genre"))
+
+
+def with_genre_report(movie_ids: DataFrame, genres: DataFrame) -> DataFrame:
+    """Attach the genre string (null when uncatalogued) and the ``Genre = ...`` report."""
+    joined = lookup_join(movie_ids.select("movie_id"), genres, "movie_id", "left")
+    return joined.select("movie_id", "genre", F.concat(F.lit("Genre = "), as_text("genre")).alias("report"))
+
+
 def poorly_rated(rating_lines: DataFrame, movie_lines: DataFrame, more_than: int = 10) -> DataFrame:
     """Poorly rated movies with the genre string of their current catalogue line."""
-    counts = poorly_rated_counts(rating_lines, more_than).select("movie_id")
-    genres = current_movies(movie_lines).select("movie_id", F.col("genres").alias("genre"))
-    joined = lookup_join(counts, genres, "movie_id", "left")
-    return joined.select("movie_id", "genre", F.concat(F.lit("Genre = "), as_text("genre")).alias("report"))
+    counts = poorly_rated_counts(rating_lines, more_than)
+    return with_genre_report(counts, current_genre_strings(movie_lines))
 
 
 def poorly_rated_by_genre(rating_lines: DataFrame, movie_lines: DataFrame, more_than: int = 10) -> DataFrame:

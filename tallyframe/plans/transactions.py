@@ -158,13 +158,18 @@ def directory_addresses(user_lines: DataFrame) -> DataFrame:
 
 def enrich_transactions(txn_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
     """One row per transaction line (5+ fields) with its customer's current address."""
+    return enrich_with_directory(txn_lines, directory_addresses(user_lines))
+
+
+def enrich_with_directory(txn_lines: DataFrame, directory: DataFrame) -> DataFrame:
+    """Enrich transaction lines with ``directory`` (one ``cust_id, address`` row per customer)."""
     f = F.col("_f")
     facts = (
         _split(txn_lines)
         .where(F.col("_n") >= 5)
         .select("line_id", field(f, 3).alias("cust_id"), field(f, 4).alias("amount"), field(f, 5).alias("product"))
     )
-    joined = lookup_join(facts, directory_addresses(user_lines), "cust_id", "left")
+    joined = lookup_join(facts, directory, "cust_id", "left")
     report = F.concat(
         F.lit("amount = "),
         as_text("amount"),
@@ -176,13 +181,20 @@ def enrich_transactions(txn_lines: DataFrame, user_lines: DataFrame) -> DataFram
     return joined.select("line_id", "cust_id", "amount", "product", "address", report.alias("report"))
 
 
-def enrich_rejects(txn_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
-    t = _split(txn_lines).where(F.col("_n") < 5)
-    txn = _reject(t, F.lit("too_few_fields")).withColumn("source", F.lit("txn_lines"))
+def short_line_rejects(txn_lines: DataFrame, min_fields: int) -> DataFrame:
+    """Transaction lines with fewer than ``min_fields`` fields."""
+    return _reject(_split(txn_lines).where(F.col("_n") < min_fields), F.lit("too_few_fields"))
+
+
+def user_rejects(user_lines: DataFrame) -> DataFrame:
+    """Directory lines with fewer than three fields."""
     u = parse_users_full(user_lines).where(F.col("n_fields") < 3)
-    users = u.select("line_id", "src_file", "line", F.lit("too_few_fields").alias("reason")).withColumn(
-        "source", F.lit("user_lines")
-    )
+    return u.select("line_id", "src_file", "line", F.lit("too_few_fields").alias("reason"))
+
+
+def enrich_rejects(txn_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
+    txn = short_line_rejects(txn_lines, 5).withColumn("source", F.lit("txn_lines"))
+    users = user_rejects(user_lines).withColumn("source", F.lit("user_lines"))
     return txn.unionByName(users)
 
 
