@@ -9,8 +9,9 @@ fields kept, and field numbers count from 1. Every helper returns a Spark
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign, then ASCII digits only (no spaces, no non-ASCII digits).
@@ -122,3 +123,17 @@ def utc_instant(wall: str | Column) -> Column:
 def utc_wall(instant: str | Column) -> Column:
     """An instant (TIMESTAMP) as its UTC wall-clock TIMESTAMP_NTZ."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(col(instant)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def with_fields(lines: DataFrame, sep: str, keep: Sequence[str] = ("line_id", "src_file", "line")) -> DataFrame:
+    """The ``keep`` columns plus ``_t`` (line without its CR), ``_f`` (its fields) and ``_n`` (field count).
+
+    The text is split once per row. The split is produced by a one-element
+    ``inline`` so that Catalyst cannot copy it into each predicate it pushes
+    below this point; filters get no common-subexpression elimination, and a
+    validation CASE would otherwise split the line once per branch.
+    """
+    cols = [c for c in keep if c in lines.columns]
+    t = strip_cr("line")
+    parts = F.array(F.struct(t.alias("_t"), F.split(t, regex_quote(sep), -1).alias("_f")))
+    return lines.select(*cols, F.inline(parts)).withColumn("_n", F.size("_f"))

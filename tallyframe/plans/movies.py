@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import field, split_fields
+from tallyframe.functions.fields import field, with_fields
 from tallyframe.operators.aggregates import count_having
 from tallyframe.operators.joins import lookup_join, without_match
 from tallyframe.operators.order import top_k, with_positions
@@ -26,8 +26,7 @@ POOR_RATING = "1"
 
 
 def _split(lines: DataFrame, sep: str) -> DataFrame:
-    cols = [c for c in ("line_id", "src_file", "line") if c in lines.columns]
-    return lines.select(*cols, split_fields("line", sep).alias("_f")).withColumn("_n", F.size("_f"))
+    return with_fields(lines, sep)
 
 
 def rating_fields(rating_lines: DataFrame) -> DataFrame:

@@ -17,10 +17,9 @@ from tallyframe.functions.fields import (
     field,
     is_digits,
     is_int32,
-    split_fields,
-    strip_cr,
     to_date_mdy,
     to_int32,
+    with_fields,
 )
 from tallyframe.plans.sql_parts import MOVIE_PARSED, RATING_PARSED, TXN_PARSED, USER_PARSED, int_ok
 
@@ -36,9 +35,7 @@ RATING_TEXT = r"\A(?:[0-4](?:\.[05])?|5(?:\.0)?)\z"
 
 
 def _with_fields(lines: DataFrame, sep: str) -> DataFrame:
-    return lines.withColumn("_f", split_fields("line", sep)).withColumn("_n", F.size("_f")).withColumn(
-        "_empty", strip_cr("line") == ""
-    )
+    return with_fields(lines, sep, ("line_id", "src_file", "line", "arrived_at")).withColumn("_empty", F.col("_t") == "")
 
 
 def _quarantine_cols(lines: DataFrame) -> list[str]:
@@ -220,9 +217,10 @@ def distinct_ratings(parsed_ratings: DataFrame) -> DataFrame:
     so no key can be hot.
     """
     ok = ok_rows(parsed_ratings)
+    # Scalar max_by keeps a fixed-width buffer, so Spark can use a hash aggregate.
     return ok.groupBy("user_id", "movie_id", "rated_at").agg(
-        F.max_by(F.struct("line_id", "rating", "stars", "arrived_at"), F.col("line_id")).alias("_r")
-    ).select("user_id", "movie_id", "rated_at", "_r.line_id", "_r.rating", "_r.stars", "_r.arrived_at")
+        F.max("line_id").alias("line_id"), F.max_by("stars", "line_id").alias("stars")
+    )
 
 
 SOURCES = {

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import field, is_int32, split_fields
+from tallyframe.functions.fields import field, is_int32, with_fields
 from tallyframe.operators.aggregates import int_div, integer_avg_by_key, last_by_key
 from tallyframe.plans.parsing import EMPLOYEE_SEP, ok_rows, parse_employees_full
 from tallyframe.plans.parsing import EMPLOYEE_PARSED
@@ -22,8 +22,7 @@ PERMANENT = "permanent"
 def _classified(employee_lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     return (
-        employee_lines.select("line_id", "src_file", "line", split_fields("line", EMPLOYEE_SEP).alias("_f"))
-        .withColumn("_n", F.size("_f"))
+        with_fields(employee_lines, EMPLOYEE_SEP)
         .withColumn(
             "_reason", F.when(F.col("_n") < 4, "too_few_fields").when(~is_int32(field(f, 4)), "bad_salary")
         )

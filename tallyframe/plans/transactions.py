@@ -16,7 +16,7 @@ from tallyframe.functions.fields import (
     equals_ascii_ignore_case,
     field,
     is_int32,
-    split_fields,
+    with_fields,
     strip_cr,
 )
 from tallyframe.operators.aggregates import count_by_key, max_by_key, sum_by_key, top_record_by_key
@@ -32,8 +32,7 @@ CREDIT = "credit"
 
 
 def _split(txn_lines: DataFrame) -> DataFrame:
-    cols = [c for c in ("line_id", "src_file", "line") if c in txn_lines.columns]
-    return txn_lines.select(*cols, split_fields("line", TXN_SEP).alias("_f")).withColumn("_n", F.size("_f"))
+    return with_fields(txn_lines, TXN_SEP)
 
 
 def _reject(df: DataFrame, reason) -> DataFrame:
