@@ -112,7 +112,8 @@ def sorted_movie_ids(movie_lines: DataFrame) -> DataFrame:
     return with_positions(m, ["movie_id", "line_id"], "pos").select("pos", "movie_id", "line_id")
 
 
-def _ratings(rating_lines: DataFrame) -> DataFrame:
+def rating_events(rating_lines: DataFrame) -> DataFrame:
+    """OK ratings, one per (user_id, movie_id, rated_at); repeats count once."""
     return distinct_ratings(parse_ratings_full(rating_lines.select("line_id", "arrived_at", "line")))
 
 
@@ -123,7 +124,7 @@ def movie_genres(movie_lines: DataFrame) -> DataFrame:
 
 
 def genre_rating_profile(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
-    per_movie = _ratings(rating_lines).groupBy("movie_id").agg(
+    per_movie = rating_events(rating_lines).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("stars").alias("_sum")
     )
     joined = per_movie.join(movie_genres(movie_lines), "movie_id")
@@ -140,18 +141,18 @@ def unrated_movies(movie_lines: DataFrame, rating_lines: DataFrame) -> DataFrame
 
 
 def ratings_without_movie(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
-    per_movie = _ratings(rating_lines).groupBy("movie_id").agg(
+    per_movie = rating_events(rating_lines).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users")
     )
     return without_match(per_movie, current_movies(movie_lines).select("movie_id"), "movie_id")
 
 
 def movie_rating_histogram(rating_lines: DataFrame) -> DataFrame:
-    return _ratings(rating_lines).groupBy("movie_id", "stars").agg(F.count(F.lit(1)).alias("n"))
+    return rating_events(rating_lines).groupBy("movie_id", "stars").agg(F.count(F.lit(1)).alias("n"))
 
 
 def rating_activity_daily(rating_lines: DataFrame) -> DataFrame:
-    r = _ratings(rating_lines)
+    r = rating_events(rating_lines)
     return r.groupBy(F.to_date("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
@@ -170,13 +171,13 @@ def late_rating_report(rating_lines: DataFrame, late_seconds: int = 3600) -> Dat
 
 
 def ratings_per_user(rating_lines: DataFrame) -> DataFrame:
-    return _ratings(rating_lines).groupBy("user_id").agg(
+    return rating_events(rating_lines).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("stars").alias("avg_stars")
     )
 
 
 def top_rated_movies(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 20, min_ratings: int = 50) -> DataFrame:
-    per_movie = _ratings(rating_lines).groupBy("movie_id").agg(
+    per_movie = rating_events(rating_lines).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("stars").alias("avg_stars")
     )
     qualified = per_movie.where(F.col("n_ratings") >= min_ratings)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import logs, movies, parsing, settings, staff, tags, transactions, upserts, users
+from tallyframe.plans import logs, movies, parsing, recommend, settings, staff, tags, transactions, upserts, users
 from tallyframe.sources.lines import read_table
 
 
@@ -237,6 +237,14 @@ def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> Da
     return movies.approx_distinct_raters_per_movie(_t(spark, tables_dir, "rating_lines"))
 
 
+def rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommend.rating_prediction(_t(spark, tables_dir, "rating_lines"))
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommend.movie_recommendations(_t(spark, tables_dir, "rating_lines"), _t(spark, tables_dir, "movie_lines"))
+
+
 # ---------------------------------------------------------------- logs
 
 
