@@ -49,3 +49,64 @@ def read_text_lines(spark: SparkSession, paths: str | Iterable[str], line_sep: s
         F.col("_metadata.file_path").alias("src_file"),
         F.col("value").alias("line"),
     )
+
+
+def read_tagged_records(
+    spark: SparkSession, paths: str | Iterable[str], start_tag: str = "<property>", end_tag: str = "</property>"
+) -> DataFrame:
+    """One row per record framed by literal tags in raw files, read split-parallel.
+
+    The text reader cuts files at every occurrence of the end tag without its
+    first character, so a large file is read by many tasks and a record that
+    crosses a split boundary is still read whole. A piece that ends in that
+    first character was closed by a real end tag; its record starts at the
+    first start tag in the piece. Pieces without a start tag, and a last
+    record never closed, yield nothing. Returns ``src_file, fragment``.
+    """
+    if len(end_tag) < 2 or not start_tag:
+        raise ValueError("start and end tags must be non-empty, end tag at least 2 characters")
+    head, rest = end_tag[0], end_tag[1:]
+    pieces = spark.read.format("text").option("lineSep", rest).load(split_path_list(paths))
+    v = F.col("value")
+    at = F.instr(v, start_tag)
+    closed = pieces.where(v.endswith(head) & (at > 0))
+    return closed.select(
+        F.col("_metadata.file_path").alias("src_file"),
+        F.concat(F.substring(v, at, 1 << 30), F.lit(rest)).alias("fragment"),
+    )
+
+
+def read_delimited(
+    spark: SparkSession,
+    paths: str | Iterable[str],
+    sep: str,
+    columns: list[tuple[str, str]],
+) -> DataFrame:
+    """Headerless, unquoted delimited text as a typed table, fields taken by position.
+
+    ``columns`` lists ``(name, type)`` in field order; ``int``/``bigint``
+    fields must be ASCII-digit integers in range, otherwise they are null and
+    the row's ``status`` names the first failing column. Surplus fields are
+    ignored and missing ones are null (status ``too_few_fields``). Blank
+    lines are kept with status ``empty``; ``line_id`` orders the rows.
+    """
+    from tallyframe.functions.fields import field, is_int32, with_fields
+
+    lines = read_text_lines(spark, paths)
+    split = with_fields(lines, sep)
+    f = F.col("_f")
+    out = []
+    status = F.when(F.col("_t") == "", "empty").when(F.col("_n") < len(columns), "too_few_fields")
+    for k, (name, dtype) in enumerate(columns, start=1):
+        raw = field(f, k)
+        if dtype in ("int", "integer"):
+            ok = is_int32(raw)
+            out.append(F.when(ok, raw.try_cast("int")).alias(name))
+            status = status.when(~ok, f"bad_{name}")
+        elif dtype in ("bigint", "long"):
+            ok = F.coalesce(raw.rlike(r"\A[+-]?[0-9]+\z") & raw.try_cast("bigint").isNotNull(), F.lit(False))
+            out.append(F.when(ok, raw.try_cast("bigint")).alias(name))
+            status = status.when(~ok, f"bad_{name}")
+        else:
+            out.append(raw.alias(name))
+    return split.select("line_id", *out, status.otherwise("ok").alias("status"))
