@@ -60,3 +60,33 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int, order: Sequence
     """
     w = Window.partitionBy(*[col(g) for g in group]).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)
+
+
+def count_greater_within(
+    df: DataFrame, group: str, value: str, weight: str, name: str = "n_greater", partitions: int | None = None
+) -> DataFrame:
+    """For each row, the total ``weight`` of rows in its group with a strictly greater ``value``.
+
+    ``df`` must hold one row per (group, value). Rows are range-partitioned on
+    (group, value descending), so one group may span many tasks. Inside a
+    partition a running sum covers the earlier rows; a small table with one
+    row per (partition, group) supplies the totals of earlier partitions. No
+    task holds more than its range, however large a group is.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(group).asc(), F.col(value).desc()]
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    in_part = Window.partitionBy("_pid", group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum(weight).over(in_part), F.lit(0)))
+    totals = ranged.groupBy("_pid", group).agg(F.sum(weight).alias("_tot"))
+    # One row per (partition, group): at most partitions + groups rows, since
+    # each partition holds one contiguous range. Not hinted: with many groups
+    # it is not small, so adaptive execution picks the join.
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", group, F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off"))
+    return (
+        local.join(offsets, ["_pid", group])
+        .withColumn(name, F.col("_off") + F.col("_before"))
+        .drop("_pid", "_before", "_off")
+    )

@@ -7,11 +7,12 @@ aggregates with map-side combining, never a sort of a whole type in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.fields import field, is_int32, with_fields
 from tallyframe.operators.aggregates import int_div, integer_avg_by_key, last_by_key
+from tallyframe.operators.order import count_greater_within
 from tallyframe.plans.parsing import EMPLOYEE_SEP, ok_rows, parse_employees_full
 from tallyframe.plans.parsing import EMPLOYEE_PARSED
 from tallyframe.plans.sql_parts import int_ok
@@ -71,15 +72,14 @@ def employee_type_stats(employee_lines: DataFrame) -> DataFrame:
 def salary_rank_within_type(employee_lines: DataFrame) -> DataFrame:
     """1 + the number of same-type employees with a strictly higher salary.
 
-    Ranks are computed on the distinct (type, salary) pairs, whose number is
-    bounded by the salary values rather than by the staff count, and then
-    joined back to the employees.
+    Employees are first counted per distinct (type, salary); the number of
+    higher-paid colleagues is a prefix count over those values, computed
+    across range partitions so that a large type is spread over many tasks.
     """
     cur = current_staff(employee_lines)
     per_value = cur.groupBy("emp_type", "salary").agg(F.count(F.lit(1)).alias("_cnt"))
-    higher = Window.partitionBy("emp_type").orderBy(F.col("salary").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select(
-        "emp_type", "salary", (F.coalesce(F.sum("_cnt").over(higher), F.lit(0)) + 1).cast("int").alias("salary_rank")
+    ranks = count_greater_within(per_value, "emp_type", "salary", "_cnt", "_higher").select(
+        "emp_type", "salary", (F.col("_higher") + 1).cast("int").alias("salary_rank")
     )
     return cur.join(ranks, ["emp_type", "salary"]).select("emp_id", "emp_type", "salary", "salary_rank")
 
