@@ -137,3 +137,14 @@ def with_fields(lines: DataFrame, sep: str, keep: Sequence[str] = ("line_id", "s
     t = strip_cr("line")
     parts = F.array(F.struct(t.alias("_t"), F.split(t, regex_quote(sep), -1).alias("_f")))
     return lines.select(*cols, F.inline(parts)).withColumn("_n", F.size("_f"))
+
+
+def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` plus ``columns``, each evaluated once per row.
+
+    Same device as :func:`with_fields`: a one-element ``inline`` keeps
+    Catalyst from copying costly expressions (date parsing, regex checks)
+    into every predicate that a later filter pushes below this point.
+    """
+    parts = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select("*", F.inline(parts))

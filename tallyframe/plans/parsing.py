@@ -19,6 +19,7 @@ from tallyframe.functions.fields import (
     is_int32,
     to_date_mdy,
     to_int32,
+    with_computed,
     with_fields,
 )
 from tallyframe.plans.sql_parts import MOVIE_PARSED, RATING_PARSED, TXN_PARSED, USER_PARSED, int_ok
@@ -45,21 +46,23 @@ def _quarantine_cols(lines: DataFrame) -> list[str]:
 def parse_transactions_full(txn_lines: DataFrame) -> DataFrame:
     """Parsed transactions plus ``src_file`` and the raw ``line``."""
     f = F.col("_f")
-    amount_text = field(f, 4)
-    date_text = field(f, 2)
+    split = with_computed(
+        _with_fields(txn_lines, TXN_SEP),
+        {"_a_ok": is_int32(field(f, 4)), "_date": to_date_mdy(field(f, 2))},
+    )
     status = (
         F.when(F.col("_empty"), "empty")
         .when(F.col("_n") < 7, "too_few_fields")
-        .when(~is_int32(amount_text), "bad_amount")
-        .when(to_date_mdy(date_text).isNull(), "bad_date")
+        .when(~F.col("_a_ok"), "bad_amount")
+        .when(F.col("_date").isNull(), "bad_date")
         .otherwise("ok")
     )
-    return _with_fields(txn_lines, TXN_SEP).select(
+    return split.select(
         "line_id",
         field(f, 1).alias("txn_id"),
-        to_date_mdy(date_text).alias("txn_date"),
+        F.col("_date").alias("txn_date"),
         field(f, 3).alias("cust_id"),
-        to_int32(amount_text).alias("amount"),
+        F.when(F.col("_a_ok"), field(f, 4).try_cast("int")).alias("amount"),
         field(f, 5).alias("product"),
         field(f, 6).alias("city"),
         field(f, 7).alias("pay_type"),
