@@ -6,9 +6,11 @@ micro-batch, and records every file it has taken in the checkpoint. A
 restarted job therefore resumes with the first file it has not processed,
 and a file is never processed twice.
 
-Results are written per micro-batch into ``<out>/<name>/batch_id=<n>``,
-overwriting that one folder. A batch that is retried after a failure
-rewrites exactly the same folder, so output is exactly-once. For keyed
+Results are written per micro-batch into a new folder
+``<out>/<name>/batch_id=<n>/attempt=a<id>``; nothing is ever overwritten or
+deleted. A batch replayed after a failure carries the same rows, and
+readers take exactly one committed attempt per batch id (uncommitted
+attempts hold no visible files), so output is exactly-once. For keyed
 running aggregates, each batch holds the new value of every key that
 changed in it; the current table is the newest value per key.
 """
@@ -16,6 +18,7 @@ changed in it; the current table is the newest value per key.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +42,16 @@ def read_line_stream(spark: SparkSession, landing_dir: str, schema: str, files_p
 
 
 def batch_folder(out_dir: str, name: str, batch_id: int) -> str:
-    return os.path.join(out_dir, name, f"batch_id={batch_id}")
+    """A fresh folder for one attempt at writing one micro-batch."""
+    return os.path.join(out_dir, name, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex}")
 
 
 def write_batches(out_dir: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]):
-    """A ``foreachBatch`` function writing each named output of a micro-batch to its own folder."""
+    """A ``foreachBatch`` function writing each named output of a micro-batch to a new folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         for name, df in outputs(batch).items():
-            df.write.mode("overwrite").parquet(batch_folder(out_dir, name, batch_id))
+            df.write.mode("errorifexists").parquet(batch_folder(out_dir, name, batch_id))
 
     return write
 
@@ -86,13 +90,16 @@ def run(queries: Sequence[StreamingQuery]) -> None:
 def read_batches(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
     """All micro-batch outputs of ``name`` with their ``batch_id``, or None before the first batch."""
     try:
-        return spark.read.option("basePath", os.path.join(out_dir, name)).parquet(
-            os.path.join(out_dir, name, "batch_id=*")
+        rows = spark.read.option("basePath", os.path.join(out_dir, name)).parquet(
+            os.path.join(out_dir, name, "batch_id=*", "attempt=*")
         )
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
         raise
+    # A replayed batch may have two committed attempts with the same rows: keep one.
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, name: str, keys: Sequence[str], empty_schema: str) -> DataFrame:

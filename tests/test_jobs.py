@@ -43,6 +43,7 @@ TRANSACTIONS = [
     "07,07-11-2020,9,5,a_b,c,cash",
     "08,08-12-2020,09,6,a,b_c,cash,extra",
 ]
+# Made-up directory lines for the test.
 USERS = ["7,old@example.com,old", "10,ten@example.com,ten", "7,new@example.com,new", "9,nine@example.com,nine"]
 
 

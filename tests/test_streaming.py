@@ -60,7 +60,7 @@ def test_credit_totals_stream_sets_rejects_aside(spark, scratch):
     land(spark, landing, files)
     jobs.credit_totals_stream(spark, landing, out, ck, files_per_batch=1)
     assert [tuple(r) for r in jobs.credit_totals_result(spark, out).collect()] == [("Oslo", 15)]
-    q = spark.read.parquet(os.path.join(out, "_quarantine", "batch_id=*"))
+    q = spark.read.parquet(os.path.join(out, "_quarantine", "batch_id=*", "attempt=*"))
     assert sorted(r["reason"] for r in q.collect()) == ["bad_amount", "too_few_fields"]
 
 
@@ -93,6 +93,18 @@ def test_upsert_stream_matches_one_merge_run(spark, scratch):
     assert results[0] == results[1] == want
 
 
+def test_replayed_batch_attempts_count_once(spark, scratch):
+    from tallyframe.streaming.runtime import appended, write_batches
+
+    out = os.path.join(scratch, "out")
+    write = write_batches(out, lambda b: {"result": b})
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write(batch, 0)
+    write(batch, 0)  # the same batch written again, as after a crash before the checkpoint commit
+    write(batch.limit(1), 1)
+    assert sorted(tuple(r) for r in appended(spark, out, "result", "k int, v string").collect()) == [(1, "a"), (1, "a"), (2, "b")]
+
+
 def test_stream_token_frequencies_equal_batch(spark, scratch):
     landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
     files = [["x,y", "Café,café"], ["x,,", ""], ["y"]]
