@@ -96,35 +96,6 @@ def ascii_lower(text: str | Column) -> Column:
     return F.translate(col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-# Largest epoch second that is still a valid timestamp (9999-12-31 23:59:59).
-_MAX_EPOCH_SECOND = 253402300799
-
-
-def epoch_seconds_to_utc(seconds: str | Column) -> Column:
-    """Epoch seconds (text or number) as a UTC wall-clock TIMESTAMP_NTZ."""
-    s = col(seconds).try_cast("bigint")
-    return F.when(
-        s.between(-_MAX_EPOCH_SECOND, _MAX_EPOCH_SECOND),
-        F.timestamp_add("SECOND", s, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
-    )
-
-
-def utc_day(ts: str | Column) -> Column:
-    """Calendar day of a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.to_date(col(ts))
-
-
-def utc_instant(wall: str | Column) -> Column:
-    """A UTC wall-clock TIMESTAMP_NTZ as an instant (TIMESTAMP), whatever the session time zone."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(wall))
-    return F.timestamp_micros(micros)
-
-
-def utc_wall(instant: str | Column) -> Column:
-    """An instant (TIMESTAMP) as its UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col(instant)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-
 def with_fields(lines: DataFrame, sep: str, keep: Sequence[str] = ("line_id", "src_file", "line")) -> DataFrame:
     """The ``keep`` columns plus ``_t`` (line without its CR), ``_f`` (its fields) and ``_n`` (field count).
 
@@ -148,3 +119,61 @@ def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """
     parts = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
     return df.select("*", F.inline(parts))
+
+
+# ---------------------------------------------------------------- UTC wall-clock times
+#
+# Times are kept as TIMESTAMP_NTZ holding the UTC wall clock. Spark's
+# timestamp_add/timestamp_diff and date_trunc apply the session time zone
+# even to TIMESTAMP_NTZ (a daylight-saving gap shifts them by an hour), so
+# these helpers use only zone-free pieces: date and clock fields of an NTZ
+# value, and day-time interval arithmetic.
+
+# Largest epoch second that is still a valid timestamp (9999-12-31 23:59:59).
+_MAX_EPOCH_SECOND = 253402300799
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_micros(wall: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a UTC wall-clock TIMESTAMP_NTZ."""
+    t = col(wall)
+    seconds = F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def micros_to_ntz(micros: str | Column) -> Column:
+    """The UTC wall-clock TIMESTAMP_NTZ that lies ``micros`` after 1970-01-01 00:00."""
+    secs = (col(micros).cast("decimal(24,0)") / 1_000_000).cast("decimal(18,6)")
+    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+
+
+def epoch_seconds_to_utc(seconds: str | Column) -> Column:
+    """Epoch seconds (text or number) as a UTC wall-clock TIMESTAMP_NTZ, null when out of range."""
+    s = col(seconds).try_cast("bigint")
+    return F.when(s.between(-_MAX_EPOCH_SECOND, _MAX_EPOCH_SECOND), micros_to_ntz(s * 1_000_000))
+
+
+def utc_instant(wall: str | Column) -> Column:
+    """A UTC wall-clock TIMESTAMP_NTZ as an instant (TIMESTAMP)."""
+    return F.timestamp_micros(ntz_micros(wall))
+
+
+def utc_wall(instant: str | Column) -> Column:
+    """An instant (TIMESTAMP) as its UTC wall-clock TIMESTAMP_NTZ."""
+    return micros_to_ntz(F.unix_micros(col(instant)))
+
+
+def floor_to_hour(wall: str | Column) -> Column:
+    """Start of the UTC hour of a TIMESTAMP_NTZ, as TIMESTAMP_NTZ."""
+    m = ntz_micros(wall)
+    return micros_to_ntz(m - F.pmod(m, F.lit(_MICROS_PER_HOUR)))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (TIMESTAMP_NTZ), truncated toward zero."""
+    diff = ntz_micros(end) - ntz_micros(start)
+    return F.call_function("div", diff, F.lit(1_000_000).cast("bigint"))

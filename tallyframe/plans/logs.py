@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.fields import floor_to_hour
 from tallyframe.functions.logs import first_marker_label, log_host, log_level, log_time
 from tallyframe.operators.aggregates import count_classes
 from tallyframe.plans.sql_parts import LOG_TIMED
@@ -42,7 +43,7 @@ def timed_lines(log_lines: DataFrame) -> DataFrame:
 
 def log_quality_by_hour(log_lines: DataFrame) -> DataFrame:
     t = timed_lines(log_lines)
-    return t.groupBy(F.date_trunc("hour", "time").alias("hour"), "host").agg(
+    return t.groupBy(floor_to_hour("time").alias("hour"), "host").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("label") == "GOOD").alias("good"),
         F.count_if(F.col("label") == "BAD").alias("bad"),

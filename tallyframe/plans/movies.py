@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import field, with_fields
+from tallyframe.functions.fields import field, seconds_between, with_fields
 from tallyframe.operators.aggregates import count_having
 from tallyframe.operators.joins import lookup_join, without_match
 from tallyframe.operators.order import top_k, with_positions
@@ -162,7 +162,7 @@ def rating_activity_daily(rating_lines: DataFrame) -> DataFrame:
 
 def late_rating_report(rating_lines: DataFrame, late_seconds: int = 3600) -> DataFrame:
     ok = parse_ratings_full(rating_lines.select("line_id", "arrived_at", "line")).where(F.col("status") == "ok")
-    delay = F.timestamp_diff("SECOND", F.col("rated_at"), F.col("arrived_at"))
+    delay = seconds_between("rated_at", "arrived_at")
     return ok.select(F.to_date("arrived_at").alias("day"), delay.alias("delay")).groupBy("day").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("delay") > late_seconds).alias("n_late"),

@@ -260,9 +260,10 @@ def windowed_log_quality_result(spark: SparkSession, out_dir: str, landing_dir:
         return final
     last = final.agg(F.max("window_start")).collect()[0][0]
     timed = logs.timed_lines(spark.read.schema(TIMED_LINE_SCHEMA).parquet(landing_dir))
-    pending = timed.withColumn("window_start", F.date_trunc("hour", "time"))
+    pending = timed.withColumn("window_start", floor_to_hour("time"))
     if last is not None:
-        pending = pending.where(F.col("window_start") > F.lit(last).cast("timestamp_ntz"))
+        # Through text, so the wall-clock value is not shifted by the session zone.
+        pending = pending.where(F.col("window_start") > F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz"))
     pending = (
         pending.groupBy("window_start")
         .agg(
