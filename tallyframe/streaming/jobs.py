@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tallyframe.functions.fields import utc_instant, utc_wall
+from tallyframe.functions.fields import floor_to_hour, utc_instant, utc_wall
 from tallyframe.plans import logs, movies, tags, transactions
 from tallyframe.plans.parsing import ok_rows, parse_ratings_full, parse_transactions_full
 from tallyframe.plans.sql_parts import TXN_PARSED
