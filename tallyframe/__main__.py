@@ -1,7 +1,8 @@
 """Command line: ``python -m tallyframe <job> <input>... <output>``.
 
-Run it under ``spark-submit`` (or plain ``python`` for a local session);
-cluster settings come from the Spark configuration, not from this script.
+Run it under ``spark-submit`` (or plain ``python`` for a local session).
+Settings given with ``--conf`` win; otherwise the adaptive-execution and
+split sizes of :mod:`tallyframe.session` are applied.
 
 Jobs and their arguments:
 
@@ -30,6 +31,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tallyframe.plans import jobs
+from tallyframe.session import apply_where_unset, default_parallelism, recommended_settings
 
 JOBS = {
     name: fn
@@ -48,6 +50,7 @@ def main(argv: list[str]) -> int:
         print(f"{argv[0]} takes {expected} arguments", file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName(f"tallyframe-{argv[0]}").getOrCreate()
+    apply_where_unset(spark, recommended_settings(default_parallelism(spark)))
     result = fn(spark, *argv[1:])
     if result is not None:
         print(json.dumps(result))
