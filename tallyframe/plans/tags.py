@@ -50,6 +50,19 @@ def approx_heavy_tags(tag_lines: DataFrame, share: float = 0.01, k: int = 1000)
     )
 
 
+def tag_variants(tag_lines: DataFrame) -> DataFrame:
+    """Normal forms (spaces trimmed, lower-cased) that cover two or more written tags.
+
+    Tags are counted per written form first (map-side combined), so the
+    grouping by normal form sees one row per distinct written tag.
+    """
+    per_tag = count_by_key(explode_tokens(tag_lines), "token", "n").withColumn("norm", F.lower(F.trim(F.col("token"))))
+    agg = per_tag.groupBy("norm").agg(
+        F.array_sort(F.collect_list("token")).alias("variants"), F.sum("n").alias("n_tokens")
+    )
+    return agg.where(F.size("variants") >= 2)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TOKEN_FREQUENCIES_SQL = f"WITH {TAG_TOKENS} SELECT token, count(*) AS n FROM tag_t GROUP BY token"
@@ -60,3 +73,9 @@ TOP_TOKENS_SQL = f"""
 WITH {TAG_TOKENS}, c AS (SELECT token, count(*) AS n FROM tag_t GROUP BY token)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank, token, n FROM c QUALIFY rank <= 100
 """
+
+TAG_VARIANTS_SQL = f"""
+WITH {TAG_TOKENS}
+SELECT lower(trim(token, ' ')) AS norm, list_sort(list(DISTINCT token)) AS variants, count(*) AS n_tokens
+FROM tag_t GROUP BY 1 HAVING count(DISTINCT token) >= 2
+"""

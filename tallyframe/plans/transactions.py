@@ -9,7 +9,7 @@ fields they use; the analytic queries read the current transaction table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.fields import (
@@ -294,6 +294,28 @@ def approx_amount_quantiles(txn_lines: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
+def customer_monthly_spend(txn_lines: DataFrame) -> DataFrame:
+    """Net spend per customer and month, with the change from the customer's previous active month.
+
+    The window runs over the monthly totals of one customer (at most one row
+    per month), never over raw transactions, so a customer with a large
+    share of all lines still forms a small window partition.
+    """
+    cur = current_transactions(txn_lines)
+    monthly = cur.groupBy("cust_id", F.date_format("txn_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_txn"), F.sum(F.col("amount").cast("bigint")).alias("total")
+    )
+    prev = Window.partitionBy("cust_id").orderBy("month")
+    return monthly.select(
+        "cust_id",
+        "month",
+        "n_txn",
+        "total",
+        F.lag("month").over(prev).alias("prev_month"),
+        (F.col("total") - F.lag("total").over(prev)).alias("change"),
+    )
+
+
 def city_name_variants(txn_lines: DataFrame) -> DataFrame:
     """Normal forms (trimmed, lower-cased) covering at least two written city names."""
     f = F.col("_f")
@@ -433,3 +455,15 @@ WITH {TXN_PARSED}
 SELECT lower(trim(f[6], ' ')) AS norm, list_sort(list(DISTINCT f[6])) AS variants, count(*) AS n_lines
 FROM txn_p WHERE n >= 6 GROUP BY 1 HAVING count(DISTINCT f[6]) >= 2
 """
+
+CUSTOMER_MONTHLY_SPEND_SQL = f"""
+WITH {TXN_CURRENT},
+m AS (
+  SELECT cust_id, strftime(txn_date, '%Y-%m') AS month, count(*) AS n_txn, sum(CAST(amount AS BIGINT)) AS total
+  FROM txn_cur GROUP BY 1, 2
+)
+SELECT cust_id, month, n_txn, total,
+  lag(month) OVER (PARTITION BY cust_id ORDER BY month) AS prev_month,
+  total - lag(total) OVER (PARTITION BY cust_id ORDER BY month) AS change
+FROM m
+"""

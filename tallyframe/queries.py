@@ -144,6 +144,10 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transactions.approx_amount_quantiles(_t(spark, tables_dir, "txn_lines"))
 
 
+def customer_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transactions.customer_monthly_spend(_t(spark, tables_dir, "txn_lines"))
+
+
 def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transactions.city_name_variants(_t(spark, tables_dir, "txn_lines"))
 
@@ -279,6 +283,10 @@ def top_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.top_tokens(_t(spark, tables_dir, "tag_lines"))
 
 
+def tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tag_variants(_t(spark, tables_dir, "tag_lines"))
+
+
 def approx_heavy_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.approx_heavy_tags(_t(spark, tables_dir, "tag_lines"))
 
