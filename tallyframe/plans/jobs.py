@@ -88,7 +88,7 @@ def record_quality(spark: SparkSession, log_lines: str, out_dir: str) -> dict[st
     """
     counts = logs.record_quality(_read(spark, log_lines))
     row = counts.collect()[0]
-    spark.createDataFrame([row], counts.schema).write.mode("errorifexists").json(out_dir)
+    spark.createDataFrame([row], counts.schema).coalesce(1).write.mode("errorifexists").json(out_dir)
     return {"good": row["good"], "bad": row["bad"]}
 
 

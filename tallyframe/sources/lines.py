@@ -35,10 +35,12 @@ def split_path_list(paths: str | Iterable[str]) -> list[str]:
 def read_text_lines(spark: SparkSession, paths: str | Iterable[str], line_sep: str | None = None) -> DataFrame:
     """One row per line of text files, directories or globs, as a line table.
 
-    ``line_id`` orders lines by file and position: it is built from the file
-    path, the split start and the row position inside the split, so it needs
-    no shuffle and no driver-side numbering. LF, CRLF and CR endings are
-    accepted unless ``line_sep`` fixes one.
+    ``line_id`` is unique and increases with the position of a line inside
+    its file (it is Spark's monotonically increasing id: split index and row
+    number, no shuffle, no driver-side numbering). Spark packs files into
+    scan splits by size, so ids do not order different files; where a later
+    file must win, the caller supplies that order. LF, CRLF and CR endings
+    are accepted unless ``line_sep`` fixes one.
     """
     reader = spark.read.format("text")
     if line_sep is not None:
