@@ -13,10 +13,8 @@ work is proportional to the batch, not to the history. Rejected lines go to
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyframe.functions.fields import floor_to_hour, utc_instant, utc_wall
 from tallyframe.plans import logs, movies, tags, transactions
@@ -35,6 +33,7 @@ from tallyframe.streaming.runtime import (
     TIMED_LINE_SCHEMA,
     appended,
     latest_per_key,
+    read_batches,
     read_line_stream,
     run,
     start,
@@ -174,24 +173,15 @@ def enriched_transactions_result(spark: SparkSession, out_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- first delivery of each transaction
 
+_DEDUP_FIELDS = ["line_id", "txn_date", "cust_id", "amount", "product", "city", "pay_type"]
 _DEDUP_OUT = "txn_id string, line_id bigint, txn_date date, cust_id string, amount int, product string, city string, pay_type string"
 
 
-def _first_delivery():
-    """Per-key function: emit the smallest-line_id row of a txn_id the first time it is seen.
-
-    Built as a closure so it is shipped to Python workers by value.
-    """
-
-    def first(key, rows, state):
-        if state.exists:
-            return
-        frames = list(rows)
-        batch = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        state.update((True,))
-        yield batch.loc[[batch["line_id"].idxmin()]]
-
-    return first
+def _previous_high_water(spark: SparkSession, out_dir: str, batch_id: int):
+    progress = read_batches(spark, out_dir, "_progress")
+    if progress is None:
+        return None
+    return progress.where(F.col("batch_id") < batch_id).agg(F.max("last_line")).collect()[0][0]
 
 
 def transaction_dedup_stream(
@@ -199,19 +189,28 @@ def transaction_dedup_stream(
 ) -> None:
     """Append every txn_id once, from its first ok line, as files arrive in line order.
 
-    Files are taken oldest first and line ids grow with arrival, so the first
-    batch that holds a txn_id holds its first delivery; within that batch the
-    smallest line_id wins. The set of ids already emitted lives in the state
-    store, partitioned by txn_id.
+    The state store keeps, per txn_id, its first ok line (``min_by`` on
+    line_id, combined map-side, so an id with a huge share of the lines costs
+    one partial row per task) and its last line_id. Files are taken oldest
+    first and line ids grow with arrival, so an id is new in a batch exactly
+    when its first line is newer than every ok line of earlier batches; each
+    batch records that high-water mark in ``<out>/_progress``.
     """
     lines = read_line_stream(spark, landing_dir, LINE_SCHEMA, files_per_batch)
-    ok = ok_rows(parse_transactions_full(lines)).select(
-        "txn_id", "line_id", "txn_date", "cust_id", "amount", "product", "city", "pay_type"
+    ok = ok_rows(parse_transactions_full(lines))
+    firsts = ok.groupBy("txn_id").agg(
+        F.min_by(F.struct(*_DEDUP_FIELDS), F.col("line_id")).alias("first"), F.max("line_id").alias("last_line")
     )
-    firsts = ok.groupBy("txn_id").applyInPandasWithState(
-        _first_delivery(), _DEDUP_OUT, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    q = start(firsts, out_dir, checkpoint_dir, _same, "append", "result", until_caught_up)
+
+    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        mark = _previous_high_water(batch.sparkSession, out_dir, batch_id)
+        new = batch if mark is None else batch.where(F.col("first.line_id") > F.lit(mark))
+        high = batch.agg(F.max("last_line").alias("last_line"))
+        if mark is not None:
+            high = high.select(F.greatest(F.col("last_line"), F.lit(mark)).alias("last_line"))
+        return {"result": new.select("txn_id", *[F.col(f"first.{c}").alias(c) for c in _DEDUP_FIELDS]), "_progress": high}
+
+    q = start(firsts, out_dir, checkpoint_dir, outputs, "update", "result", until_caught_up)
     if until_caught_up:
         run([q])
 

@@ -46,11 +46,16 @@ def batch_folder(out_dir: str, name: str, batch_id: int) -> str:
     return os.path.join(out_dir, name, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex}")
 
 
-def write_batches(out_dir: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]):
-    """A ``foreachBatch`` function writing each named output of a micro-batch to a new folder."""
+def write_batches(out_dir: str, outputs: Callable[..., dict[str, DataFrame]]):
+    """A ``foreachBatch`` function writing each named output of a micro-batch to a new folder.
+
+    ``outputs`` takes the batch, or the batch and its id.
+    """
+    takes_id = outputs.__code__.co_argcount >= 2
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in outputs(batch).items():
+        named = outputs(batch, batch_id) if takes_id else outputs(batch)
+        for name, df in named.items():
             df.write.mode("errorifexists").parquet(batch_folder(out_dir, name, batch_id))
 
     return write
@@ -60,7 +65,7 @@ def start(
     frame: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    outputs: Callable[[DataFrame], dict[str, DataFrame]],
+    outputs: Callable[..., dict[str, DataFrame]],
     mode: str = "append",
     name: str = "result",
     until_caught_up: bool = True,

@@ -76,6 +76,16 @@ def test_dedup_keeps_first_delivery_within_and_across_files(spark, scratch):
     assert got == [("8", 5, 1), ("9", 1, 10)]
 
 
+def test_dedup_with_one_id_on_most_lines(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    hot = "1,01-01-2024,7,{},P,Oslo,cash"
+    files = [[hot.format(i) for i in range(400)] + ["2,01-01-2024,8,5,P,Oslo,cash"], [hot.format(9)] * 300, ["3,01-01-2024,9,1,P,Oslo,cash"]]
+    land(spark, landing, files)
+    jobs.transaction_dedup_stream(spark, landing, out, ck, files_per_batch=1)
+    got = sorted((r["txn_id"], r["line_id"], r["amount"]) for r in jobs.transaction_dedup_result(spark, out).collect())
+    assert got == [("1", 1, 0), ("2", 401, 5), ("3", 702, 1)]
+
+
 def test_upsert_stream_matches_one_merge_run(spark, scratch):
     files = [
         ["1,01-01-2024,7,10,P,Oslo,cash", "2,01-01-2024,8,20,P,Oslo,cash", ""],
