@@ -37,22 +37,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         via_min = edges.join(labels, "node").groupBy("via").agg(F.min("component").alias("via_component"))
         pushed = edges.join(via_min, "via").groupBy("node").agg(F.min("via_component").alias("pushed"))
         stepped = labels.join(pushed, "node", "left").select(
-            "node", F.least("component", F.coalesce("pushed", "component")).alias("component")
+            "node",
+            F.col("component").alias("before"),
+            F.least("component", F.coalesce("pushed", "component")).alias("component"),
         )
         # Pointer jump: take the label of the node named by the label.
         jump = stepped.select(F.col("node").alias("component"), F.col("component").alias("jumped"))
-        new_labels = stepped.join(jump, "component", "left").select(
-            "node", F.least("component", F.coalesce("jumped", "component")).alias("component")
+        new_labels = _checkpointed(
+            stepped.join(jump, "component", "left").select(
+                "node", "before", F.least("component", F.coalesce("jumped", "component")).alias("component")
+            )
         )
-        new_labels = _checkpointed(new_labels)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
+        changed = new_labels.where(F.col("component") != F.col("before")).limit(1).count()
+        labels = new_labels.select("node", "component")
         if changed == 0:
             return labels
     raise RuntimeError(f"connected_components did not converge in {max_rounds} rounds")
