@@ -22,7 +22,7 @@ from tallyframe.functions.fields import (
     with_computed,
     with_fields,
 )
-from tallyframe.plans.sql_parts import MOVIE_PARSED, RATING_PARSED, TXN_PARSED, USER_PARSED, int_ok
+from tallyframe.plans.sql_parts import EMPLOYEE_PARSED, MOVIE_PARSED, RATING_PARSED, TXN_PARSED, USER_PARSED
 
 TXN_SEP = ","
 USER_SEP = ","
@@ -285,17 +285,6 @@ SELECT line_id, cust_id, email, name,
 FROM user_p
 """
 
-EMPLOYEE_PARSED = f"""
-emp_s AS (SELECT line_id, regexp_replace(line, '\\r$', '') AS t FROM employee_lines),
-emp_f AS (SELECT line_id, t, string_split(t, ' ') AS f FROM emp_s),
-emp_p AS (
-  SELECT line_id, f[1] AS emp_id, f[2] AS name, f[3] AS emp_type,
-    CASE WHEN {int_ok('f[4]')} THEN TRY_CAST(f[4] AS INTEGER) END AS salary,
-    CASE WHEN t = '' THEN 'empty' WHEN len(f) < 4 THEN 'too_few_fields'
-         WHEN NOT {int_ok('f[4]')} THEN 'bad_salary' ELSE 'ok' END AS status
-  FROM emp_f
-)"""
-
 PARSE_EMPLOYEES_SQL = f"""
 WITH {EMPLOYEE_PARSED}
 SELECT line_id, emp_id, name, emp_type, salary, status FROM emp_p

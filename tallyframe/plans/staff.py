@@ -14,8 +14,7 @@ from tallyframe.functions.fields import field, is_int32, with_fields
 from tallyframe.operators.aggregates import int_div, integer_avg_by_key, last_by_key
 from tallyframe.operators.order import count_greater_within
 from tallyframe.plans.parsing import EMPLOYEE_SEP, ok_rows, parse_employees_full
-from tallyframe.plans.parsing import EMPLOYEE_PARSED
-from tallyframe.plans.sql_parts import int_ok
+from tallyframe.plans.sql_parts import EMPLOYEE_PARSED, int_ok
 
 PERMANENT = "permanent"
 
