@@ -7,6 +7,7 @@ import os
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.plans import tags, transactions, upserts
@@ -115,6 +116,27 @@ def test_replayed_batch_attempts_count_once(spark, scratch):
     assert sorted(tuple(r) for r in appended(spark, out, "result", "k int, v string").collect()) == [(1, "a"), (1, "a"), (2, "b")]
 
 
+UPSERT_FILES = {
+    "users": [["7,a@example.com,Ann", "8,b@example.com,Bo", "9"], ["7,A@example.com,Ann", "08,c@example.com,Cy"], ["8,,Bo"]],
+    "movies": [["1::One (2001)::Drama", "2::Two::Comedy|War", "3::x"], ["1::One (2001)::Drama|War"], ["2::Two::"]],
+}
+UPSERT_BATCH = {"users": upserts.current_users, "movies": upserts.current_movies}
+
+
+@pytest.mark.parametrize("kind", sorted(UPSERT_FILES))
+def test_upsert_stream_resumes_after_a_stop(spark, scratch, kind):
+    # Made-up directory and catalogue lines for the test.
+    files = UPSERT_FILES[kind]
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    nxt = land(spark, landing, files[:2])
+    jobs.upsert_stream(spark, kind, landing, out, ck, files_per_batch=1)
+    jobs.upsert_stream(spark, kind, landing, out, ck, files_per_batch=1)
+    land(spark, landing, files[2:], start_id=nxt, first_file=2)
+    jobs.upsert_stream(spark, kind, landing, out, ck, files_per_batch=1)
+    all_lines = spark.read.parquet(os.path.join(landing, "file=*")).drop("arrived_at")
+    assert as_rows(jobs.upsert_result(spark, kind, out)) == as_rows(UPSERT_BATCH[kind](all_lines))
+
+
 def test_stream_token_frequencies_equal_batch(spark, scratch):
     landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
     files = [["x,y", "Café,café"], ["x,,", ""], ["y"]]
