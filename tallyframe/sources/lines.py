@@ -32,25 +32,33 @@ def split_path_list(paths: str | Iterable[str]) -> list[str]:
     return list(paths)
 
 
-def read_text_lines(spark: SparkSession, paths: str | Iterable[str], line_sep: str | None = None) -> DataFrame:
+def read_text_lines(
+    spark: SparkSession, paths: str | Iterable[str], line_sep: str | None = None, order_by_file: bool = False
+) -> DataFrame:
     """One row per line of text files, directories or globs, as a line table.
 
-    ``line_id`` is unique and increases with the position of a line inside
-    its file (it is Spark's monotonically increasing id: split index and row
-    number, no shuffle, no driver-side numbering). Spark packs files into
-    scan splits by size, so ids do not order different files; where a later
-    file must win, the caller supplies that order. LF, CRLF and CR endings
-    are accepted unless ``line_sep`` fixes one.
+    By default ``line_id`` is unique and increases with the position of a
+    line inside its file (Spark's monotonically increasing id: split index
+    and row number, no shuffle). Spark packs files into scan splits by size,
+    so these ids do not order different files. With ``order_by_file`` the
+    ids are 1..n in file-path order, then position, so that "the later line
+    wins" also holds across files; that costs one range-partitioned sort.
+    LF, CRLF and CR endings are accepted unless ``line_sep`` fixes one.
     """
     reader = spark.read.format("text")
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
-    df = reader.load(split_path_list(paths))
-    return df.select(
+    df = reader.load(split_path_list(paths)).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("src_file"),
         F.col("value").alias("line"),
     )
+    if not order_by_file:
+        return df
+    from tallyframe.operators.order import with_positions
+
+    ordered = with_positions(df.withColumnRenamed("line_id", "_in_file"), ["src_file", "_in_file"], "line_id")
+    return ordered.select("line_id", "src_file", "line")
 
 
 def read_tagged_records(

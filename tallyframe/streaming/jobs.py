@@ -33,6 +33,7 @@ from tallyframe.streaming.runtime import (
     TIMED_LINE_SCHEMA,
     appended,
     latest_per_key,
+    read_batch,
     read_batches,
     read_line_stream,
     run,
@@ -178,10 +179,20 @@ _DEDUP_OUT = "txn_id string, line_id bigint, txn_date date, cust_id string, amou
 
 
 def _previous_high_water(spark: SparkSession, out_dir: str, batch_id: int):
-    progress = read_batches(spark, out_dir, "_progress")
-    if progress is None:
+    """Largest ok line_id of all batches before ``batch_id`` (None for the first batch).
+
+    Every batch records the running mark, so reading the previous batch's
+    record is enough; older records are scanned only if that one is missing.
+    """
+    if batch_id == 0:
         return None
-    return progress.where(F.col("batch_id") < batch_id).agg(F.max("last_line")).collect()[0][0]
+    previous = read_batch(spark, out_dir, "_progress", batch_id - 1)
+    if previous is None:
+        previous = read_batches(spark, out_dir, "_progress")
+        if previous is None:
+            return None
+        previous = previous.where(F.col("batch_id") < batch_id)
+    return previous.agg(F.max("last_line")).collect()[0][0]
 
 
 def transaction_dedup_stream(

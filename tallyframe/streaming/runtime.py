@@ -107,6 +107,19 @@ def read_batches(spark: SparkSession, out_dir: str, name: str) -> DataFrame | No
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
+def read_batch(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> DataFrame | None:
+    """The output ``name`` of one micro-batch (one committed attempt), or None if absent."""
+    folder = os.path.join(out_dir, name, f"batch_id={batch_id}")
+    try:
+        rows = spark.read.option("basePath", folder).parquet(os.path.join(folder, "attempt=*"))
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+    chosen = rows.agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, "attempt", "left_semi").drop("attempt")
+
+
 def latest_per_key(spark: SparkSession, out_dir: str, name: str, keys: Sequence[str], empty_schema: str) -> DataFrame:
     """Current table of a keyed running aggregate: the newest value of every key."""
     changes = read_batches(spark, out_dir, name)

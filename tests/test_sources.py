@@ -24,6 +24,14 @@ def test_read_text_lines_accepts_crlf_and_path_lists(spark, scratch):
     assert df.select("line_id").distinct().count() == 4
 
 
+def test_read_text_lines_can_order_ids_by_file(spark, scratch):
+    b = write_bytes(os.path.join(scratch, "b.txt"), b"b1\nb2\n")
+    a = write_bytes(os.path.join(scratch, "a.txt"), b"a1\na2\na3\n")
+    df = read_text_lines(spark, [b, a], order_by_file=True)
+    assert [r["line"] for r in df.orderBy("line_id").collect()] == ["a1", "a2", "a3", "b1", "b2"]
+    assert sorted(r["line_id"] for r in df.collect()) == [1, 2, 3, 4, 5]
+
+
 def test_read_tagged_records_matches_in_memory_framing_across_splits(spark, scratch):
     body = []
     for i in range(3000):
