@@ -1,6 +1,10 @@
 """File-to-file jobs: read line tables, write reports, tables and quarantine.
 
-Every job takes its input table location(s) and one output folder. The
+Every job takes its input location(s) and one output folder. An input
+ending in ``.parquet`` is a line table; anything else is read as raw text
+files (a file, folder, glob or comma-separated list), with lines numbered
+in file-path order and then position, so "the later line wins" follows the
+file order. The
 report goes into that folder (Spark refuses to write into an existing one,
 so a job never overwrites earlier output) and rejected input lines, with a
 reason, go to ``<output>/_quarantine``. Folders whose names start with an
@@ -17,12 +21,19 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import logs, movies, parsing, settings, staff, tags, transactions, users
 from tallyframe.sinks.text import write_key_value, write_routed, write_table
+from tallyframe.sources.lines import read_tagged_records, read_text_lines
 
 QUARANTINE = "_quarantine"
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    if _is_table(path):
+        return spark.read.parquet(path)
+    return read_text_lines(spark, path, order_by_file=True)
 
 
 def _quarantine(df: DataFrame, out_dir: str) -> None:
@@ -93,8 +104,16 @@ def record_quality(spark: SparkSession, log_lines: str, out_dir: str) -> dict[st
 
 
 def xml_properties(spark: SparkSession, xml_files: str, out_dir: str) -> None:
-    """Write ``name<TAB>value`` lines of every framed property record, sorted by name."""
-    write_key_value(settings.xml_properties(_read(spark, xml_files)), out_dir, "name", "value")
+    """Write ``name<TAB>value`` lines of every framed property record, sorted by name.
+
+    Raw XML files are framed by the split-parallel tag reader, so one large
+    file is read by many tasks.
+    """
+    if _is_table(xml_files):
+        props = settings.xml_properties(spark.read.parquet(xml_files))
+    else:
+        props = settings.fragment_fields(read_tagged_records(spark, xml_files))
+    write_key_value(props, out_dir, "name", "value")
 
 
 PARSERS = {

@@ -178,7 +178,9 @@ def parse_ratings_full(rating_lines: DataFrame) -> DataFrame:
             field(f, 2).alias("movie_id"),
             rating.alias("rating"),
             time_text.alias("_time"),
-            "arrived_at",
+            (F.col("arrived_at") if "arrived_at" in rating_lines.columns else F.lit(None).cast("timestamp_ntz")).alias(
+                "arrived_at"
+            ),
             status.alias("status"),
             *extra,
         )

@@ -38,10 +38,14 @@ def xml_property_records(xml_files: DataFrame) -> DataFrame:
     )
 
 
+def fragment_fields(fragments: DataFrame) -> DataFrame:
+    """``name, value`` of each record in a ``fragment`` column."""
+    return fragments.select(element_text("fragment", "name").alias("name"), element_text("fragment", "value").alias("value"))
+
+
 def xml_properties(xml_files: DataFrame) -> DataFrame:
     """Name and value of every framed record (duplicates kept)."""
-    spans = tagged_record_spans(xml_files)
-    return spans.select(element_text("fragment", "name").alias("name"), element_text("fragment", "value").alias("value"))
+    return fragment_fields(tagged_record_spans(xml_files))
 
 
 def xml_conflicting_properties(xml_files: DataFrame) -> DataFrame:

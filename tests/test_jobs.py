@@ -217,3 +217,35 @@ def test_parse_source_splits_table_and_quarantine(spark, scratch):
     quarantine = spark.read.parquet(os.path.join(out, "_quarantine"))
     assert table.count() == len(TRANSACTIONS)
     assert sorted(r["status"] for r in quarantine.collect()) == ["bad_date", "empty", "too_few_fields"]
+
+
+def test_jobs_read_raw_text_files_in_file_order(spark, scratch):
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    # Transactions split over two files; the directory's later file changes customer 7.
+    with open(os.path.join(folder, "txn-1.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\r\n".join(TRANSACTIONS[:4]) + "\r\n")
+    with open(os.path.join(folder, "txn-2.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(TRANSACTIONS[4:]))
+    users = os.path.join(scratch, "users")
+    os.makedirs(users)
+    with open(os.path.join(users, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("7,old@example.com,old\n10,ten@example.com,ten\n")
+    with open(os.path.join(users, "b.txt"), "w", encoding="utf-8") as fh:
+        fh.write("7,new@example.com,new\n9,nine@example.com,nine\n")
+    out = os.path.join(scratch, "credit")
+    jobs.credit_totals(spark, os.path.join(folder, "*.csv"), out)
+    assert read_text(out) == ["Oslo\t70", "oslo\t910"]
+    out = os.path.join(scratch, "enriched")
+    jobs.enrich_transactions(spark, os.path.join(folder, "*.csv"), users, out)
+    assert "7\tamount = 50 & product = Chess & address =new@example.com new" in read_text(out)
+
+
+def test_xml_properties_from_raw_files(spark, scratch):
+    path = os.path.join(scratch, "conf.xml")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("<configuration>\r\n<property><name> b </name><value>2</value></property>\r\n"
+                 "<property><name>a</name><value>1</value></property>\r\n<property><name>cut</name>")
+    out = os.path.join(scratch, "out")
+    jobs.xml_properties(spark, path, out)
+    assert read_text(out) == ["a\t1", "b\t2"]
