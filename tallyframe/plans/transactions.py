@@ -25,7 +25,7 @@ from tallyframe.operators.order import top_k_per_group
 from tallyframe.plans.parsing import TXN_SEP, ok_rows, parse_transactions_full, parse_users_full
 from tallyframe.plans.sql_parts import TXN_CURRENT, TXN_PARSED, USER_CURRENT, int_ok
 from tallyframe.plans.sql_parts import ascii_lower as ascii_lower_sql
-from tallyframe.plans.upserts import current_transactions, current_users, usable_user_rows
+from tallyframe.plans.upserts import current_transactions, current_users
 from tallyframe.sinks.text import as_text
 
 CREDIT = "credit"
