@@ -13,6 +13,9 @@ work is proportional to the batch, not to the history. Rejected lines go to
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,8 +160,15 @@ def enriched_transactions_stream(
     files_per_batch: int = 1,
     until_caught_up: bool = True,
 ) -> None:
-    """Append each arriving transaction with its customer's address (directory read at start)."""
+    """Append each arriving transaction with its customer's address (directory read at start).
+
+    Unusable directory lines of that snapshot are set aside once per start in
+    ``<out>/_quarantine_directory``; rejected transaction lines stream into
+    ``<out>/_quarantine``.
+    """
     directory = _frozen(transactions.directory_addresses(user_lines))
+    snapshot = os.path.join(out_dir, "_quarantine_directory", f"start=a{uuid.uuid4().hex}")
+    transactions.user_rejects(user_lines).write.mode("errorifexists").parquet(snapshot)
     lines = read_line_stream(spark, landing_dir, LINE_SCHEMA, files_per_batch)
     enriched = transactions.enrich_with_directory(lines, directory)
     q = start(enriched, out_dir, checkpoint_dir, _same, "append", "result", until_caught_up)

@@ -151,7 +151,7 @@ def test_enriched_stream_emits_each_line_once(spark, scratch):
     files = [["1,01-01-2024,7,10,P,Oslo,cash"], ["2,01-01-2024,8,x,P,Oslo,cash", "3,1"]]
     land(spark, landing, files)
     users = spark.createDataFrame(
-        [(1, "u", "7,a@example.com,Ann"), (2, "u", "7,b@example.com,Bo")], "line_id long, src_file string, line string"
+        [(1, "u", "7,a@example.com,Ann"), (2, "u", "7,b@example.com,Bo"), (3, "u", "8")], "line_id long, src_file string, line string"
     )
     jobs.enriched_transactions_stream(spark, landing, users, out, ck, files_per_batch=1)
     jobs.enriched_transactions_stream(spark, landing, users, out, ck, files_per_batch=1)
@@ -159,3 +159,5 @@ def test_enriched_stream_emits_each_line_once(spark, scratch):
     all_lines = spark.read.parquet(os.path.join(landing, "file=*"))
     assert as_rows(got) == as_rows(transactions.enrich_transactions(all_lines, users))
     assert got.where(F.col("cust_id") == "7").select("address").collect()[0][0] == "b@example.com Bo"
+    set_aside = spark.read.parquet(os.path.join(out, "_quarantine_directory", "start=*"))
+    assert sorted(r["line_id"] for r in set_aside.collect()) == [3, 3]  # one snapshot per start
