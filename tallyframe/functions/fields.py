@@ -30,8 +30,9 @@ def regex_quote(text: str) -> str:
 
 
 def strip_cr(line: str | Column) -> Column:
-    """The line without one trailing carriage return."""
-    return F.regexp_replace(col(line), r"\r\z", "")
+    """The line without one trailing carriage return (no regular expression per row)."""
+    s = col(line)
+    return F.when(s.endswith("\r"), s.substr(F.lit(1), F.length(s) - 1)).otherwise(s)
 
 
 def split_fields(line: str | Column, sep: str) -> Column:
