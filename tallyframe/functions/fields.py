@@ -14,10 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Optional sign, then ASCII digits only (no spaces, no non-ASCII digits).
-INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
-# ASCII digits only.
-DIGITS_TEXT = r"\A[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -46,9 +42,16 @@ def field(fields: Column, k: int) -> Column:
 
 
 def is_int32(text: str | Column) -> Column:
-    """True when the text is a 32-bit signed integer written with ASCII digits."""
+    """True when the text is a 32-bit signed integer written with ASCII digits.
+
+    An optional sign, then one or more ASCII digits; checked with string
+    functions rather than a regular expression, then range-checked by cast.
+    """
     t = col(text)
-    return F.coalesce(t.rlike(INTEGER_TEXT) & t.try_cast("int").isNotNull(), F.lit(False))
+    signed = t.startswith("+") | t.startswith("-")
+    body = F.when(signed, t.substr(F.lit(2), F.length(t))).otherwise(t)
+    digits_only = F.translate(body, "0123456789", "") == ""
+    return F.coalesce((F.length(body) > 0) & digits_only & t.try_cast("int").isNotNull(), F.lit(False))
 
 
 def to_int32(text: str | Column) -> Column:
@@ -58,7 +61,9 @@ def to_int32(text: str | Column) -> Column:
 
 
 def is_digits(text: str | Column) -> Column:
-    return F.coalesce(col(text).rlike(DIGITS_TEXT), F.lit(False))
+    """True when the text is one or more ASCII digits."""
+    t = col(text)
+    return F.coalesce((F.length(t) > 0) & (F.translate(t, "0123456789", "") == ""), F.lit(False))
 
 
 def to_date_mdy(text: str | Column) -> Column:

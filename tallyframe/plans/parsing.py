@@ -31,8 +31,8 @@ MOVIE_SEP = "::"
 RATING_SEP = "::"
 
 NO_GENRES = "(no genres listed)"
-# Ratings are half stars from 0.5 to 5: one digit, optionally ".0" or ".5".
-RATING_TEXT = r"\A(?:[0-4](?:\.[05])?|5(?:\.0)?)\z"
+# Valid rating texts: half stars from 0.5 to 5, one digit optionally followed by ".0" or ".5".
+RATING_TEXTS = ["0.5", "1", "1.0", "1.5", "2", "2.0", "2.5", "3", "3.0", "3.5", "4", "4.0", "4.5", "5", "5.0"]
 
 
 def _with_fields(lines: DataFrame, sep: str) -> DataFrame:
@@ -164,7 +164,7 @@ def parse_ratings_full(rating_lines: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("_empty"), "empty")
         .when(F.col("_n") < 4, "too_few_fields")
-        .when(~F.coalesce(rating.rlike(RATING_TEXT) & (rating.try_cast("double") >= 0.5), F.lit(False)), "bad_rating")
+        .when(~F.coalesce(rating.isin(RATING_TEXTS), F.lit(False)), "bad_rating")
         .when(~is_digits(time_text), "bad_time")
         .otherwise("ok")
     )

@@ -89,3 +89,20 @@ def test_heavy_hitters_match_exact_counts(spark):
     df = spark.createDataFrame([(x,) for x in items], "item string").repartition(6)
     got = {r["item"]: r["n"] for r in heavy_hitters(df, "item", share=0.01, k=200).collect()}
     assert got == {"hot": 4000, "warm": 300}
+
+
+def test_integer_and_digit_checks_match_their_rules(spark):
+    from tallyframe.functions.fields import is_digits, is_int32
+
+    # Texts and whether each is a 32-bit integer written with an optional sign and ASCII digits.
+    cases = {
+        "0": True, "-0": True, "+7": True, "0042": True, "2147483647": True, "-2147483648": True,
+        "2147483648": False, "+": False, "-": False, "": False, " 300": False, "300 ": False,
+        "12.50": False, "1e3": False, "+-1": False, "1-": False, "１２": False, "85k": False,
+    }
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")
+    got = {r["t"]: (r["i"], r["d"]) for r in df.select("t", is_int32("t").alias("i"), is_digits("t").alias("d")).collect()}
+    for text, ok in cases.items():
+        assert got[text][0] is ok, text
+        assert got[text][1] is (text != "" and all("0" <= c <= "9" for c in text)), text
+    assert got[None] == (False, False)
