@@ -41,6 +41,7 @@ JOBS = {
 
 
 def main(argv: list[str]) -> int:
+    """Run one job from command-line arguments; returns the process exit code."""
     if len(argv) < 2 or argv[0] not in JOBS:
         print(__doc__, file=sys.stderr)
         return 2

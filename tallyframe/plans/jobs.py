@@ -134,18 +134,22 @@ def parse_source(spark: SparkSession, source: str, lines: str, out_dir: str) ->
 
 
 def validation_report(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the line counts per source table and validation status as a parquet table."""
     names = ["txn_lines", "user_lines", "employee_lines", "movie_lines", "rating_lines"]
     tables = {n: _read(spark, os.path.join(tables_dir, f"{n}.parquet")) for n in names}
     write_table(parsing.validation_report(tables), out_dir)
 
 
 def transaction_file_audit(spark: SparkSession, txn_lines: str, out_dir: str) -> None:
+    """Write the per-file transaction audit as a parquet table."""
     write_table(parsing.transaction_file_audit(_read(spark, txn_lines)), out_dir)
 
 
 def xml_property_records(spark: SparkSession, xml_files: str, out_dir: str) -> None:
+    """Write one typed row per framed XML property record as a parquet table."""
     write_table(settings.xml_property_records(_read(spark, xml_files)), out_dir)
 
 
 def customer_email_clusters(spark: SparkSession, user_lines: str, out_dir: str) -> None:
+    """Write the customer cluster table (customers linked by shared emails)."""
     write_table(users.customer_email_clusters(_read(spark, user_lines)), out_dir)

@@ -20,6 +20,7 @@ QUALITY_RULES = [("GOOD", "GOOD"), ("BAD", "BAD")]
 
 
 def log_line_labels(log_lines: DataFrame) -> DataFrame:
+    """Each line's label: GOOD, BAD or null, by the first marker it contains."""
     return log_lines.select("line_id", first_marker_label("line", QUALITY_RULES).alias("label"))
 
 
@@ -42,6 +43,7 @@ def timed_lines(log_lines: DataFrame) -> DataFrame:
 
 
 def log_quality_by_hour(log_lines: DataFrame) -> DataFrame:
+    """Lines, GOOD and BAD counts per UTC hour (from the time in the line) and host."""
     t = timed_lines(log_lines)
     return t.groupBy(floor_to_hour("time").alias("hour"), "host").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -51,6 +53,7 @@ def log_quality_by_hour(log_lines: DataFrame) -> DataFrame:
 
 
 def log_level_counts(log_lines: DataFrame) -> DataFrame:
+    """Lines per UTC day, host and level, for spotting bursts of errors."""
     t = timed_lines(log_lines)
     return t.groupBy(F.to_date("time").alias("day"), "host", "level").agg(F.count(F.lit(1)).alias("n"))
 

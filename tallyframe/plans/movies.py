@@ -38,6 +38,7 @@ def rating_fields(rating_lines: DataFrame) -> DataFrame:
 
 
 def rating_rejects(rating_lines: DataFrame) -> DataFrame:
+    """Rating lines with fewer than three fields, with the reason."""
     s = _split(rating_lines, RATING_SEP).where(F.col("_n") < 3)
     return s.select("line_id", "src_file", "line", F.lit("too_few_fields").alias("reason"))
 
@@ -51,11 +52,13 @@ def movie_fields(movie_lines: DataFrame) -> DataFrame:
 
 
 def movie_rejects(movie_lines: DataFrame) -> DataFrame:
+    """Catalogue lines with fewer than three fields, with the reason."""
     s = _split(movie_lines, MOVIE_SEP).where(F.col("_n") < 3)
     return s.select("line_id", "src_file", "line", F.lit("too_few_fields").alias("reason"))
 
 
 def movie_rating_counts(rating_lines: DataFrame) -> DataFrame:
+    """Per movie: rating lines (3+ fields, repeats included) and those written exactly '1'."""
     r = rating_fields(rating_lines)
     return r.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.count_if(F.col("rating") == POOR_RATING).alias("n_ones")
@@ -124,6 +127,11 @@ def movie_genres(movie_lines: DataFrame) -> DataFrame:
 
 
 def genre_rating_profile(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+    """Ratings, mean stars and rated movies per genre of the movies' current genres.
+
+    Ratings are first reduced to one row per movie, then joined to the
+    movie's distinct genres, so a popular movie is never a hot join key.
+    """
     per_movie = rating_events(rating_lines).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("stars").alias("_sum")
     )
@@ -136,11 +144,13 @@ def genre_rating_profile(rating_lines: DataFrame, movie_lines: DataFrame) -> Dat
 
 
 def unrated_movies(movie_lines: DataFrame, rating_lines: DataFrame) -> DataFrame:
+    """Current catalogue movies that no rating line names."""
     rated = rating_fields(rating_lines).select("movie_id").distinct()
     return without_match(current_movies(movie_lines).select("movie_id", "title"), rated, "movie_id")
 
 
 def ratings_without_movie(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+    """Rated movie ids with no current catalogue row: ratings and distinct users."""
     per_movie = rating_events(rating_lines).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users")
     )
@@ -148,10 +158,12 @@ def ratings_without_movie(rating_lines: DataFrame, movie_lines: DataFrame) -> Da
 
 
 def movie_rating_histogram(rating_lines: DataFrame) -> DataFrame:
+    """Ratings per movie and star value (repeats of a rating count once)."""
     return rating_events(rating_lines).groupBy("movie_id", "stars").agg(F.count(F.lit(1)).alias("n"))
 
 
 def rating_activity_daily(rating_lines: DataFrame) -> DataFrame:
+    """Ratings, distinct raters and distinct movies per UTC day of the rating time."""
     r = rating_events(rating_lines)
     return r.groupBy(F.to_date("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"),
@@ -161,6 +173,7 @@ def rating_activity_daily(rating_lines: DataFrame) -> DataFrame:
 
 
 def late_rating_report(rating_lines: DataFrame, late_seconds: int = 3600) -> DataFrame:
+    """Per arrival day: ok rating lines, those arriving over an hour late, and the worst delay."""
     ok = parse_ratings_full(rating_lines.select("line_id", "arrived_at", "line")).where(F.col("status") == "ok")
     delay = seconds_between("rated_at", "arrived_at")
     return ok.select(F.to_date("arrived_at").alias("day"), delay.alias("delay")).groupBy("day").agg(
@@ -171,12 +184,14 @@ def late_rating_report(rating_lines: DataFrame, late_seconds: int = 3600) -> Dat
 
 
 def ratings_per_user(rating_lines: DataFrame) -> DataFrame:
+    """Per user: distinct ratings and their mean stars."""
     return rating_events(rating_lines).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("stars").alias("avg_stars")
     )
 
 
 def top_rated_movies(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 20, min_ratings: int = 50) -> DataFrame:
+    """The ``k`` movies with the best mean stars among those with ``min_ratings`` or more."""
     per_movie = rating_events(rating_lines).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("stars").alias("avg_stars")
     )
@@ -187,6 +202,7 @@ def top_rated_movies(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 2
 
 
 def approx_distinct_raters_per_movie(rating_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct raters per movie (relative SD ``rsd``)."""
     r = rating_fields(rating_lines)
     return r.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("est_users"))
 

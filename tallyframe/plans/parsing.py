@@ -80,6 +80,7 @@ def parse_transactions(txn_lines: DataFrame) -> DataFrame:
 
 
 def parse_users_full(user_lines: DataFrame) -> DataFrame:
+    """Parsed directory lines plus ``n_fields``, ``src_file`` and the raw ``line``."""
     f = F.col("_f")
     status = (
         F.when(F.col("_empty"), "empty")
@@ -104,6 +105,7 @@ def parse_users(user_lines: DataFrame) -> DataFrame:
 
 
 def parse_employees_full(employee_lines: DataFrame) -> DataFrame:
+    """Parsed staff lines plus ``src_file`` and the raw ``line``."""
     f = F.col("_f")
     status = (
         F.when(F.col("_empty"), "empty")
@@ -136,6 +138,7 @@ def genre_list(genres: str) -> F.Column:
 
 
 def parse_movies_full(movie_lines: DataFrame) -> DataFrame:
+    """Parsed catalogue lines plus ``src_file`` and the raw ``line``."""
     f = F.col("_f")
     status = F.when(F.col("_empty"), "empty").when(F.col("_n") < 3, "too_few_fields").otherwise("ok")
     return (
@@ -158,6 +161,7 @@ def parse_movies(movie_lines: DataFrame) -> DataFrame:
 
 
 def parse_ratings_full(rating_lines: DataFrame) -> DataFrame:
+    """Parsed rating lines plus ``src_file`` and the raw ``line``."""
     f = F.col("_f")
     rating = field(f, 3)
     time_text = field(f, 4)
@@ -206,6 +210,7 @@ def parse_ratings(rating_lines: DataFrame) -> DataFrame:
 
 
 def ok_rows(parsed: DataFrame) -> DataFrame:
+    """Rows whose validation status is ``ok``."""
     return parsed.where(F.col("status") == "ok")
 
 

@@ -15,10 +15,12 @@ INT_OK = "coalesce(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS INT
 
 
 def int_ok(x: str) -> str:
+    """DuckDB test that ``x`` is a 32-bit integer written with ASCII digits."""
     return INT_OK.format(x=x)
 
 
 def ascii_lower(x: str) -> str:
+    """DuckDB expression lower-casing ASCII letters only."""
     return f"translate({x}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 

@@ -38,6 +38,7 @@ def salary_rows(employee_lines: DataFrame) -> DataFrame:
 
 
 def salary_rejects(employee_lines: DataFrame) -> DataFrame:
+    """Staff lines with fewer than four fields or a salary that is not an integer."""
     c = _classified(employee_lines).where(F.col("_reason").isNotNull())
     return c.select("line_id", "src_file", "line", F.col("_reason").alias("reason"))
 
@@ -56,6 +57,7 @@ def current_staff(employee_lines: DataFrame) -> DataFrame:
 
 
 def employee_type_stats(employee_lines: DataFrame) -> DataFrame:
+    """Per type over current staff: headcount, lowest, highest and truncated mean salary."""
     cur = current_staff(employee_lines)
     agg = cur.groupBy("emp_type").agg(
         F.count(F.lit(1)).alias("n_employees"),
@@ -84,6 +86,7 @@ def salary_rank_within_type(employee_lines: DataFrame) -> DataFrame:
 
 
 def approx_salary_median_by_type(employee_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median salary per type over current staff (rank error ``1/accuracy``)."""
     cur = current_staff(employee_lines)
     return cur.groupBy("emp_type").agg(F.percentile_approx("salary", 0.5, accuracy).alias("median_salary"))
 

@@ -23,14 +23,17 @@ def explode_tokens(lines: DataFrame, sep: str = ",", keep: tuple[str, ...] = ())
 
 
 def token_frequencies(tag_lines: DataFrame) -> DataFrame:
+    """Occurrences of each token over all tag lines."""
     return count_by_key(explode_tokens(tag_lines), "token", "n")
 
 
 def token_frequencies_by_file(tag_lines: DataFrame) -> DataFrame:
+    """Occurrences of each token per source file."""
     return count_by_key(explode_tokens(tag_lines, keep=("src_file",)), ["src_file", "token"], "n")
 
 
 def top_tokens(tag_lines: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent tokens, ties by byte order, ranked 1..k."""
     top = top_k(token_frequencies(tag_lines), k, [F.col("n").desc(), F.col("token").asc()])
     return top.select("rank", "token", "n")
 

@@ -67,6 +67,7 @@ def credit_totals(txn_lines: DataFrame) -> DataFrame:
 
 
 def credit_totals_rejects(txn_lines: DataFrame) -> DataFrame:
+    """Lines set aside by the credit totals: too few fields, or a credit line with a bad amount."""
     c = _credit_classified(txn_lines)
     return _reject(c.where(F.col("_reason").isNotNull()), F.col("_reason"))
 
@@ -106,6 +107,7 @@ def sale_rows(txn_lines: DataFrame, min_fields: int = 6) -> DataFrame:
 
 
 def amount_rejects(txn_lines: DataFrame, min_fields: int) -> DataFrame:
+    """Lines with fewer than ``min_fields`` fields or an amount that is not an integer."""
     c = _amount_classified(txn_lines, min_fields)
     return _reject(c.where(F.col("_reason").isNotNull()), F.col("_reason"))
 
@@ -192,6 +194,7 @@ def user_rejects(user_lines: DataFrame) -> DataFrame:
 
 
 def enrich_rejects(txn_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
+    """Transaction and directory lines set aside by the enrichment, tagged by source."""
     txn = short_line_rejects(txn_lines, 5).withColumn("source", F.lit("txn_lines"))
     users = user_rejects(user_lines).withColumn("source", F.lit("user_lines"))
     return txn.unionByName(users)
@@ -201,6 +204,7 @@ def enrich_rejects(txn_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
 
 
 def monthly_product_sales(txn_lines: DataFrame) -> DataFrame:
+    """Per month and product over current transactions: count and net amount."""
     cur = current_transactions(txn_lines)
     return cur.groupBy(F.date_format("txn_date", "yyyy-MM").alias("month"), "product").agg(
         F.count(F.lit(1)).alias("n_txn"), F.sum(F.col("amount").cast("bigint")).alias("total")
@@ -208,6 +212,7 @@ def monthly_product_sales(txn_lines: DataFrame) -> DataFrame:
 
 
 def daily_city_credit_totals(txn_lines: DataFrame) -> DataFrame:
+    """Per day and city over current credit-paid transactions: count and total."""
     cur = current_transactions(txn_lines).where(equals_ascii_ignore_case("pay_type", CREDIT))
     return cur.groupBy("txn_date", "city").agg(
         F.count(F.lit(1)).alias("n_txn"), F.sum(F.col("amount").cast("bigint")).alias("total")
@@ -222,6 +227,7 @@ def top_customers_per_city(txn_lines: DataFrame, k: int = 3) -> DataFrame:
 
 
 def customer_purchase_span(txn_lines: DataFrame) -> DataFrame:
+    """Per customer: first and last purchase date, transactions and active days."""
     cur = current_transactions(txn_lines)
     return cur.groupBy("cust_id").agg(
         F.min("txn_date").alias("first_date"),
@@ -232,6 +238,7 @@ def customer_purchase_span(txn_lines: DataFrame) -> DataFrame:
 
 
 def refund_rate_by_product(txn_lines: DataFrame) -> DataFrame:
+    """Per product: transactions, refunds (amount below 0) and their share."""
     cur = current_transactions(txn_lines)
     return cur.groupBy("product").agg(
         F.count(F.lit(1)).alias("n_txn"), F.count_if(F.col("amount") < 0).alias("n_refunds")
@@ -239,6 +246,7 @@ def refund_rate_by_product(txn_lines: DataFrame) -> DataFrame:
 
 
 def customer_spend_totals(txn_lines: DataFrame) -> DataFrame:
+    """Per customer over current transactions: count, net total and refunds."""
     cur = current_transactions(txn_lines)
     return cur.groupBy("cust_id").agg(
         F.count(F.lit(1)).alias("n_txn"),
@@ -248,6 +256,7 @@ def customer_spend_totals(txn_lines: DataFrame) -> DataFrame:
 
 
 def customer_spend_report(txn_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
+    """Customer spend with the current email and name from the directory (null when absent)."""
     spend = customer_spend_totals(txn_lines)
     directory = current_users(user_lines).select("cust_id", "email", "name")
     return lookup_join(spend, directory, "cust_id", "left").select("cust_id", "email", "name", "n_txn", "total")

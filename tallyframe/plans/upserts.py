@@ -44,6 +44,7 @@ def transaction_rows(txn_lines: DataFrame) -> DataFrame:
 
 
 def reduce_transactions(ok: DataFrame) -> DataFrame:
+    """One state row per txn_id: fields of the latest line and the number of versions."""
     return last_by_key(ok, "txn_id", "line_id", TXN_FIELDS, count_name="n_versions")
 
 
@@ -58,6 +59,7 @@ def usable_user_rows(user_lines: DataFrame) -> DataFrame:
 
 
 def reduce_users(rows: DataFrame) -> DataFrame:
+    """One state row per cust_id: the latest email and name and the number of versions."""
     return last_by_key(rows, "cust_id", "line_id", ["email", "name", "line_id"], count_name="n_versions")
 
 
@@ -72,6 +74,7 @@ def usable_movie_rows(movie_lines: DataFrame) -> DataFrame:
 
 
 def reduce_movies(rows: DataFrame) -> DataFrame:
+    """One state row per movie_id: the latest title and genres and the number of versions."""
     return last_by_key(rows, "movie_id", "line_id", ["title", "genres", "line_id"], count_name="n_versions")
 
 

@@ -47,4 +47,5 @@ def apply_where_unset(spark: SparkSession, settings: dict[str, str]) -> dict[str
 
 
 def default_parallelism(spark: SparkSession) -> int:
+    """The session's default parallelism (total executor cores on a cluster)."""
     return spark.sparkContext.defaultParallelism

@@ -71,6 +71,7 @@ def _quarantine_query(rejects: DataFrame, out_dir: str, checkpoint_dir: str, unt
 def token_frequencies_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1, until_caught_up: bool = True
 ) -> None:
+    """Keep token counts current as tag files arrive."""
     lines = read_line_stream(spark, landing_dir, LINE_SCHEMA, files_per_batch)
     q = start(tags.token_frequencies(lines), out_dir, checkpoint_dir, _same, "update", "result", until_caught_up)
     if until_caught_up:
@@ -78,6 +79,7 @@ def token_frequencies_stream(
 
 
 def token_frequencies_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current token counts."""
     return latest_per_key(spark, out_dir, "result", ["token"], "token string, n bigint")
 
 
@@ -87,6 +89,7 @@ def token_frequencies_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def credit_totals_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1, until_caught_up: bool = True
 ) -> None:
+    """Keep per-city credit totals current as transaction files arrive; rejects go to quarantine."""
     lines = read_line_stream(spark, landing_dir, LINE_SCHEMA, files_per_batch)
     totals = start(transactions.credit_totals(lines), out_dir, checkpoint_dir, _same, "update", "result", until_caught_up)
     rejects = _quarantine_query(transactions.credit_totals_rejects(lines), out_dir, checkpoint_dir, until_caught_up)
@@ -95,6 +98,7 @@ def credit_totals_stream(
 
 
 def credit_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current credit totals per city."""
     return latest_per_key(spark, out_dir, "result", ["city"], "city string, total bigint")
 
 
@@ -104,6 +108,7 @@ def credit_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def record_quality_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1, until_caught_up: bool = True
 ) -> None:
+    """Keep the GOOD and BAD line counts current as log files arrive."""
     lines = read_line_stream(spark, landing_dir, TIMED_LINE_SCHEMA, files_per_batch)
     q = start(logs.record_quality(lines), out_dir, checkpoint_dir, _same, "update", "result", until_caught_up)
     if until_caught_up:
@@ -111,6 +116,7 @@ def record_quality_stream(
 
 
 def record_quality_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current GOOD and BAD counts (zero before any batch)."""
     current = latest_per_key(spark, out_dir, "result", [], "good bigint, bad bigint")
     zero = spark.createDataFrame([(0, 0)], "good bigint, bad bigint")
     # Before the first batch the counts are zero.
@@ -145,6 +151,7 @@ def poorly_rated_stream(
 
 
 def poorly_rated_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current poorly rated movies with their genre strings."""
     return latest_per_key(spark, out_dir, "result", ["movie_id"], "movie_id string, genre string, report string")
 
 
@@ -178,6 +185,7 @@ def enriched_transactions_stream(
 
 
 def enriched_transactions_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All enriched transaction rows appended so far."""
     schema = "line_id bigint, cust_id string, amount string, product string, address string, report string"
     return appended(spark, out_dir, "result", schema)
 
@@ -237,6 +245,7 @@ def transaction_dedup_stream(
 
 
 def transaction_dedup_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All first deliveries emitted so far."""
     return appended(spark, out_dir, "result", _DEDUP_OUT)
 
 
@@ -309,6 +318,7 @@ def movie_rating_windows(lines: DataFrame, allowed_lateness: str = "1 day") -> D
 def windowed_movie_ratings_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1, until_caught_up: bool = True
 ) -> None:
+    """Write each day's rating counts per movie once event time passes its end by the allowance."""
     lines = read_line_stream(spark, landing_dir, TIMED_LINE_SCHEMA, files_per_batch)
     q = start(movie_rating_windows(lines), out_dir, checkpoint_dir, _same, "append", "result", until_caught_up)
     if until_caught_up:
@@ -375,6 +385,7 @@ def _unusable(kind: str, lines: DataFrame) -> DataFrame:
 
 
 def upsert_result(spark: SparkSession, kind: str, out_dir: str) -> DataFrame:
+    """Current keyed table of an upsert stream (``transactions``, ``users`` or ``movies``)."""
     key = _UPSERTS[kind][0]
     schemas = {
         "transactions": "txn_id string, txn_date date, cust_id string, amount int, product string, city string, pay_type string, line_id bigint, n_versions bigint",
