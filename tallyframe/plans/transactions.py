@@ -157,12 +157,16 @@ def directory_addresses(user_lines: DataFrame) -> DataFrame:
     )
 
 
-def enrich_transactions(txn_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
-    """One row per transaction line (5+ fields) with its customer's current address."""
-    return enrich_with_directory(txn_lines, directory_addresses(user_lines))
+def enrich_transactions(txn_lines: DataFrame, user_lines: DataFrame, salt_buckets: int = 1) -> DataFrame:
+    """One row per transaction line (5+ fields) with its customer's current address.
+
+    ``salt_buckets`` spreads each customer's lines over that many join tasks
+    (see :func:`tallyframe.operators.joins.lookup_join`).
+    """
+    return enrich_with_directory(txn_lines, directory_addresses(user_lines), salt_buckets)
 
 
-def enrich_with_directory(txn_lines: DataFrame, directory: DataFrame) -> DataFrame:
+def enrich_with_directory(txn_lines: DataFrame, directory: DataFrame, salt_buckets: int = 1) -> DataFrame:
     """Enrich transaction lines with ``directory`` (one ``cust_id, address`` row per customer)."""
     f = F.col("_f")
     facts = (
@@ -170,7 +174,7 @@ def enrich_with_directory(txn_lines: DataFrame, directory: DataFrame) -> DataFra
         .where(F.col("_n") >= 5)
         .select("line_id", field(f, 3).alias("cust_id"), field(f, 4).alias("amount"), field(f, 5).alias("product"))
     )
-    joined = lookup_join(facts, directory, "cust_id", "left")
+    joined = lookup_join(facts, directory, "cust_id", "left", salt_buckets=salt_buckets, salt_by="line_id")
     report = F.concat(
         F.lit("amount = "),
         as_text("amount"),

@@ -106,3 +106,16 @@ def test_integer_and_digit_checks_match_their_rules(spark):
         assert got[text][0] is ok, text
         assert got[text][1] is (text != "" and all("0" <= c <= "9" for c in text)), text
     assert got[None] == (False, False)
+
+
+def test_salted_lookup_join_gives_the_plain_result(spark, data_root):
+    import os
+
+    from tallyframe.plans import transactions
+    from tallyframe.sources.lines import read_table
+
+    tables = os.path.join(data_root, "sf0.01")
+    txn, users = read_table(spark, tables, "txn_lines"), read_table(spark, tables, "user_lines")
+    plain = sorted(tuple(r) for r in transactions.enrich_transactions(txn, users).collect())
+    salted = sorted(tuple(r) for r in transactions.enrich_transactions(txn, users, salt_buckets=16).collect())
+    assert salted == plain
