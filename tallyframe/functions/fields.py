@@ -98,6 +98,17 @@ def equals_ascii_ignore_case(text: str | Column, word: str) -> Column:
     return F.coalesce(ascii_lower(col(text)) == word.lower(), F.lit(False))
 
 
+def simple_lower(text: str | Column) -> Column:
+    """Lower-case by Unicode simple case mapping.
+
+    Spark's ``lower`` follows Java's full mapping, which differs from the
+    simple one in two places: capital I with dot above becomes two
+    characters, and a word-final capital sigma becomes final sigma. Mapping
+    those two letters first leaves ``lower`` with the simple mapping.
+    """
+    return F.lower(F.translate(col(text), "\u0130\u03a3", "i\u03c3"))
+
+
 def ascii_lower(text: str | Column) -> Column:
     """Lower-case the ASCII letters A-Z and leave every other character alone."""
     return F.translate(col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import tokens
+from tallyframe.functions.fields import simple_lower, tokens
 from tallyframe.operators.aggregates import count_by_key
 from tallyframe.operators.order import top_k
 from tallyframe.plans.sql_parts import TAG_TOKENS
@@ -59,7 +59,7 @@ def tag_variants(tag_lines: DataFrame) -> DataFrame:
     Tags are counted per written form first (map-side combined), so the
     grouping by normal form sees one row per distinct written tag.
     """
-    per_tag = count_by_key(explode_tokens(tag_lines), "token", "n").withColumn("norm", F.lower(F.trim(F.col("token"))))
+    per_tag = count_by_key(explode_tokens(tag_lines), "token", "n").withColumn("norm", simple_lower(F.trim(F.col("token"))))
     agg = per_tag.groupBy("norm").agg(
         F.array_sort(F.collect_list("token")).alias("variants"), F.sum("n").alias("n_tokens")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.fields import (
     equals_ascii_ignore_case,
     field,
+    simple_lower,
     is_int32,
     with_fields,
     strip_cr,
@@ -334,7 +335,7 @@ def city_name_variants(txn_lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     rows = _split(txn_lines).where(F.col("_n") >= 6).select(field(f, 6).alias("city"))
     per_city = count_by_key(rows, "city", "n")
-    per_city = per_city.withColumn("norm", F.lower(F.trim(F.col("city"))))
+    per_city = per_city.withColumn("norm", simple_lower(F.trim(F.col("city"))))
     agg = per_city.groupBy("norm").agg(
         F.array_sort(F.collect_list("city")).alias("variants"), F.sum("n").alias("n_lines")
     )

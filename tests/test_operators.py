@@ -119,3 +119,12 @@ def test_salted_lookup_join_gives_the_plain_result(spark, data_root):
     plain = sorted(tuple(r) for r in transactions.enrich_transactions(txn, users).collect())
     salted = sorted(tuple(r) for r in transactions.enrich_transactions(txn, users, salt_buckets=16).collect())
     assert salted == plain
+
+
+def test_simple_lower_matches_simple_case_mapping(spark):
+    from tallyframe.functions.fields import simple_lower
+
+    # Made-up city names with the letters where full and simple lower-casing differ.
+    df = spark.createDataFrame([("İSTANBUL",), ("ΑΘΗΝΑΣ",), ("ÅRHUS",), ("Straße",)], "c string")
+    got = [r[0] for r in df.select(simple_lower("c")).collect()]
+    assert got == ["istanbul", "αθηνασ", "århus", "straße"]
