@@ -48,11 +48,16 @@ def is_int32(text: str | Column) -> Column:
     An optional sign, then one or more ASCII digits; checked with string
     functions rather than a regular expression, then range-checked by cast.
     """
+    return is_integer_text(text, "int")
+
+
+def is_integer_text(text: str | Column, type_name: str = "bigint") -> Column:
+    """True when the text is an optional sign and ASCII digits that fit ``type_name``."""
     t = col(text)
     signed = t.startswith("+") | t.startswith("-")
     body = F.when(signed, t.substr(F.lit(2), F.length(t))).otherwise(t)
     digits_only = F.translate(body, "0123456789", "") == ""
-    return F.coalesce((F.length(body) > 0) & digits_only & t.try_cast("int").isNotNull(), F.lit(False))
+    return F.coalesce((F.length(body) > 0) & digits_only & t.try_cast(type_name).isNotNull(), F.lit(False))
 
 
 def to_int32(text: str | Column) -> Column:

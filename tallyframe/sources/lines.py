@@ -100,7 +100,7 @@ def read_delimited(
     ignored and missing ones are null (status ``too_few_fields``). Blank
     lines are kept with status ``empty``; ``line_id`` orders the rows.
     """
-    from tallyframe.functions.fields import field, is_int32, with_fields
+    from tallyframe.functions.fields import field, is_int32, is_integer_text, with_fields
 
     lines = read_text_lines(spark, paths)
     split = with_fields(lines, sep)
@@ -114,7 +114,7 @@ def read_delimited(
             out.append(F.when(ok, raw.try_cast("int")).alias(name))
             status = status.when(~ok, f"bad_{name}")
         elif dtype in ("bigint", "long"):
-            ok = F.coalesce(raw.rlike(r"\A[+-]?[0-9]+\z") & raw.try_cast("bigint").isNotNull(), F.lit(False))
+            ok = is_integer_text(raw, "bigint")
             out.append(F.when(ok, raw.try_cast("bigint")).alias(name))
             status = status.when(~ok, f"bad_{name}")
         else:

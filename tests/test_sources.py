@@ -58,3 +58,10 @@ def test_read_delimited_types_fields_by_position(spark, scratch):
     rows = read_delimited(spark, path, " ", [("emp_id", "string"), ("name", "string"), ("emp_type", "string"), ("salary", "int")])
     got = sorted((r["emp_id"], r["salary"], r["status"]) for r in rows.collect())
     assert got == [("", None, "empty"), ("1", 10, "ok"), ("2", None, "bad_salary"), ("3", None, "too_few_fields"), ("4", 5, "ok")]
+
+
+def test_read_delimited_bigint_fields(spark, scratch):
+    path = write_bytes(os.path.join(scratch, "ids.txt"), b"1,9000000000\n2,-9000000000\n3, 5\n4,99999999999999999999\n")
+    rows = read_delimited(spark, path, ",", [("k", "string"), ("v", "bigint")])
+    got = sorted((r["k"], r["v"], r["status"]) for r in rows.collect())
+    assert got == [("1", 9000000000, "ok"), ("2", -9000000000, "ok"), ("3", None, "bad_v"), ("4", None, "bad_v")]
