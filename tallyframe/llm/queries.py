@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontamination, quality
+from tallyframe.llm import decontamination, quality, sharding, tokens, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,42 @@ def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sha2(items, 256).alias("items_sha256"),
         (F.size("hit_begins") > 0).alias("contaminated"),
     )
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return tokens.decoded(tokens.encoded(documents).drop("text")).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard (of 40, nearly equal in bytes) and the slot in it of every document."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return sharding.sharded_texts(documents, 40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+URL_RULES = [
+    urls.UrlRule("net", "/", "block"),
+    urls.UrlRule("example.net", "/en/", "allow"),
+    urls.UrlRule("example.com", "/de/", "block"),
+    urls.UrlRule("org", "/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, and the rule that says so."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judged_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "url_score")
