@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontamination, quality, sharding, tokens, urls
+from tallyframe.llm import decontamination, html, quality, sharding, tokens, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked, and the rule that says so."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
     return urls.judged_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "url_score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html.extracted(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
