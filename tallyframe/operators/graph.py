@@ -5,8 +5,8 @@ on the right (for example email addresses). Every left node starts labelled
 with its own id; each round moves the smallest label across the shared
 nodes and then jumps every label to its own label's label, which shortens
 long chains. Rounds repeat until no label changes. Each round is a few
-shuffled aggregates and joins over the edge list, and the labels are
-checkpointed to cut lineage, so the loop runs the same way on any data size.
+shuffled aggregates and joins over the edge list, and the labels are stored
+in the shared folder, so the loop runs the same way on any data size.
 """
 
 from __future__ import annotations
@@ -14,45 +14,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.storage import saved
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("connected_components needs spark.checkpoint.dir (a folder all executors share)")
-        spark.sparkContext.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``node`` and ``via`` (the
-    shared right-hand node). Returns ``node, component``.
+    shared right-hand node). Returns ``node, component``. Labels only ever
+    fall, so the rounds end by themselves.
     """
-    edges = _checkpointed(edges.select("node", "via").distinct())
-    labels = _checkpointed(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        via_min = edges.join(labels, "node").groupBy("via").agg(F.min("component").alias("via_component"))
+    edges = saved(edges.select("node", "via").distinct())
+    labels = saved(nodes.select("node").distinct().withColumn("component", F.col("node")))
+    while True:
+        # Stored before it is joined: Spark then splits a shared node that very many edges name.
+        via_min = saved(edges.join(labels, "node").groupBy("via").agg(F.min("component").alias("via_component")))
         pushed = edges.join(via_min, "via").groupBy("node").agg(F.min("via_component").alias("pushed"))
-        stepped = labels.join(pushed, "node", "left").select(
-            "node",
-            F.col("component").alias("before"),
-            F.least("component", F.coalesce("pushed", "component")).alias("component"),
+        stepped = saved(
+            labels.join(pushed, "node", "left").select(
+                "node",
+                F.col("component").alias("before"),
+                F.least("component", F.coalesce("pushed", "component")).alias("component"),
+            )
         )
         # Pointer jump: take the label of the node named by the label.
         jump = stepped.select(F.col("node").alias("component"), F.col("component").alias("jumped"))
-        new_labels = _checkpointed(
+        new_labels = saved(
             stepped.join(jump, "component", "left").select(
                 "node", "before", F.least("component", F.coalesce("jumped", "component")).alias("component")
             )
         )
-        changed = new_labels.where(F.col("component") != F.col("before")).limit(1).count()
         labels = new_labels.select("node", "component")
-        if changed == 0:
+        if new_labels.where(F.col("component") != F.col("before")).isEmpty():
             return labels
-    raise RuntimeError(f"connected_components did not converge in {max_rounds} rounds")
 
 
 def with_component_sizes(labels: DataFrame) -> DataFrame:
