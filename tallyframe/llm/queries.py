@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontamination, html, quality, sharding, tokens, urls
+from tallyframe.llm import archives, decontamination, html, near_duplicates, quality, sharding, substrings, tokens, urls
+from tallyframe.storage import shared_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,3 +81,25 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return html.extracted(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as it is found again in WARC packages that are written first."""
+    folder = f"{shared_folder(spark)}/packages/{uuid.uuid4().hex}"
+    packages = archives.written(_table(spark, tables_dir, "pages"), folder)
+    return archives.stored_records(spark, packages, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in repeated passages, and a digest of the words that stay."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return substrings.without_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.duplicate_groups(documents, gram=4, similarity=0.85)
