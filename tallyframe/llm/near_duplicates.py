@@ -126,13 +126,18 @@ def similar(one: np.ndarray, other: np.ndarray, similarity: Fraction) -> bool:
     return len(np.intersect1d(one, other, assume_unique=True)) >= need
 
 
+def _sent_if_few(keys: DataFrame) -> DataFrame:
+    """``keys`` marked for broadcast if they are at most ``SENT_KEYS`` rows."""
+    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
+
+
 def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame, gram: int, similarity: Fraction) -> DataFrame:
     """Those of ``pairs`` (node, hub) whose whole texts are similar enough."""
     pairs = saved(pairs)
     wanted = pairs.select("node").union(pairs.select(F.col("hub").alias("node"))).distinct()
     holders = saved(sets.join(wanted, "node").groupBy("node").agg(F.min("text_key").alias("text_key")))
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("text_key"), "text")
-    texts = saved(keyed.join(F.broadcast(holders) if holders.count() <= SENT_KEYS else holders, "text_key").select("node", "text"))
+    texts = saved(keyed.join(_sent_if_few(holders), "text_key").select("node", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, np.zeros(0, np.uint64)
@@ -208,3 +213,13 @@ def duplicate_groups(documents: DataFrame, gram: int = GRAM, similarity: float =
     return sets.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def without_near_duplicates(documents: DataFrame, gram: int = GRAM, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``documents`` without those that have a smaller id in their group of near duplicates.
+
+    Rows without an id stay, and so do all rows of an id that stays.
+    """
+    groups = duplicate_groups(documents, gram, similarity)
+    surplus = saved(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
+    return documents.join(_sent_if_few(surplus), "doc_id", "left_anti").select(*documents.columns)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import archives, decontamination, html, near_duplicates, quality, sharding, substrings, tokens, urls
+from tallyframe.llm import archives, decontamination, html, language_model, near_duplicates, quality, sharding, substrings, tokens, urls
 from tallyframe.storage import shared_folder
 
 
@@ -103,3 +103,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates.duplicate_groups(documents, gram=4, similarity=0.85)
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by a language model that four fifths of them train."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = language_model.scored(documents, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
