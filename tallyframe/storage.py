@@ -10,6 +10,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,3 +41,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` as a reliable checkpoint in the shared folder."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def sent_if_few(keys: DataFrame, most_rows: int = 4_000_000) -> DataFrame:
+    """``keys`` (a few numbers a row) marked for broadcast if they are at most ``most_rows`` rows; else they are joined by shuffling."""
+    return F.broadcast(keys) if keys.count() <= most_rows else keys
