@@ -115,7 +115,15 @@ class Vocabulary:
 def vocabulary(counts: DataFrame, head_words: int = HEAD_WORDS) -> Vocabulary:
     """The bounded part of the word counts, with totals over all of them."""
     words = counts.where(F.col("ending") < ENDINGS)
-    head = words.orderBy(F.desc("n"), "hash").limit(head_words).toArrow()
+    # The lowest count (in steps of 1/64 doubling) from which on few enough words are left.
+    level = F.floor(F.log2("n") * 64).cast("int")
+    least, taken = 0, 0
+    for row in sorted(words.groupBy(level.alias("level")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > head_words:
+            least = row["level"] + 1
+            break
+    head = words.where(level >= least).toArrow().sort_by([("n", "descending"), ("hash", "ascending")])
     hashes, numbers, classes = (head[c].to_numpy().copy() for c in ("hash", "n", "ending"))
     own = min(CLASSES - 1 - ENDINGS, len(hashes))
     sums = words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
