@@ -4,8 +4,9 @@ No join here forces a broadcast. The lookup side of an enrichment is always
 an aggregate (one row per key), so adaptive query execution measures its
 real size when that stage finishes and switches to a broadcast hash join
 only when it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
-above it the join stays a sort-merge join, and the skew-join rule splits a
-hot key on the fact side. A customer directory or a movie catalogue grows
+above it the join stays a sort-merge join. The skew-join rule splits a hot key
+on the fact side only where the lookup side is a stored table, not an
+aggregate of the same plan; so callers store it first (``storage.saved``). A customer directory or a movie catalogue grows
 with the data, so a fixed broadcast would not hold at scale.
 """
 

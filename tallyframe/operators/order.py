@@ -8,20 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.fields import col
+from tallyframe.storage import saved
 
 
 def with_positions(df: DataFrame, order: Sequence[str | Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in a total order, without a single-task sort.
 
-    Rows are range-partitioned and sorted on ``order``; each row's position is
-    the number of rows in earlier partitions (a tiny per-partition count,
-    broadcast back) plus its index inside its partition. The order must be
+    Rows are range-partitioned and sorted on ``order`` and stored with their
+    partition and index; each row's position is the number of rows in earlier
+    partitions (a tiny per-partition count, broadcast back) plus that index.
+    Storing fixes the ranges, which Spark samples anew for every shuffle: both
+    passes then see the same ones, whatever columns they read. The order must be
     total (end it with a unique column) for positions to be deterministic.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [col(c) for c in order]
-    ranged = (
+    ranged = saved(
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_pid", F.spark_partition_id())
@@ -76,7 +79,7 @@ def count_greater_within(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(group).asc(), F.col(value).desc()]
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = saved(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     in_part = Window.partitionBy("_pid", group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum(weight).over(in_part), F.lit(0)))
     totals = ranged.groupBy("_pid", group).agg(F.sum(weight).alias("_tot"))

@@ -28,6 +28,7 @@ from tallyframe.plans.sql_parts import TXN_CURRENT, TXN_PARSED, USER_CURRENT, in
 from tallyframe.plans.sql_parts import ascii_lower as ascii_lower_sql
 from tallyframe.plans.upserts import current_transactions, current_users
 from tallyframe.sinks.text import as_text
+from tallyframe.storage import saved
 
 CREDIT = "credit"
 
@@ -164,7 +165,8 @@ def enrich_transactions(txn_lines: DataFrame, user_lines: DataFrame, salt_bucket
     ``salt_buckets`` spreads each customer's lines over that many join tasks
     (see :func:`tallyframe.operators.joins.lookup_join`).
     """
-    return enrich_with_directory(txn_lines, directory_addresses(user_lines), salt_buckets)
+    # Stored before it is joined: Spark then splits a customer with very many lines.
+    return enrich_with_directory(txn_lines, saved(directory_addresses(user_lines)), salt_buckets)
 
 
 def enrich_with_directory(txn_lines: DataFrame, directory: DataFrame, salt_buckets: int = 1) -> DataFrame:

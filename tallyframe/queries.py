@@ -81,8 +81,8 @@ def movie_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def credit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total amount of valid credit-paid lines per city (city as written)."""
-    return transactions.credit_totals(_t(spark, tables_dir, "txn_lines"))
+    """Total amount of valid credit-paid lines per city (city as written), in order of city."""
+    return transactions.credit_totals(_t(spark, tables_dir, "txn_lines")).orderBy("city")
 
 
 def credit_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +91,8 @@ def credit_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def max_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Largest amount per ``product_city`` (product + '_' + city), never below 0."""
-    return transactions.max_sale(_t(spark, tables_dir, "txn_lines"))
+    """Largest amount per ``product_city`` (product + '_' + city), never below 0, in order of product_city."""
+    return transactions.max_sale(_t(spark, tables_dir, "txn_lines")).orderBy("product_city")
 
 
 def max_amount_by_product_and_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +101,8 @@ def max_amount_by_product_and_city(spark: SparkSession, tables_dir: str) -> Data
 
 
 def top_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each customer's largest positive transaction, ties to the smallest txn_id."""
-    return transactions.top_transaction(_t(spark, tables_dir, "txn_lines"))
+    """Each customer's largest positive transaction, ties to the smallest txn_id, in order of cust_id."""
+    return transactions.top_transaction(_t(spark, tables_dir, "txn_lines")).orderBy("cust_id")
 
 
 def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,8 +222,8 @@ def approx_salary_median_by_type(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def poorly_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Poorly rated movies with the genre string of their current catalogue line."""
-    return movies.poorly_rated(_t(spark, tables_dir, "rating_lines"), _t(spark, tables_dir, "movie_lines"))
+    """Poorly rated movies with the genre string of their current catalogue line, in order of movie_id."""
+    return movies.poorly_rated(_t(spark, tables_dir, "rating_lines"), _t(spark, tables_dir, "movie_lines")).orderBy("movie_id")
 
 
 def poorly_rated_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,8 +328,8 @@ def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of each token over all tag lines."""
-    return tags.token_frequencies(_t(spark, tables_dir, "tag_lines"))
+    """Occurrences of each token over all tag lines, in order of token."""
+    return tags.token_frequencies(_t(spark, tables_dir, "tag_lines")).orderBy("token")
 
 
 def token_frequencies_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,8 +361,8 @@ def tagged_record_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def xml_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Name and value of every framed record (duplicates kept)."""
-    return settings.xml_properties(_t(spark, tables_dir, "xml_files"))
+    """Name and value of every framed record (duplicates kept), in order of name."""
+    return settings.xml_properties(_t(spark, tables_dir, "xml_files")).orderBy("name", "value")
 
 
 def xml_property_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,11 +31,17 @@ TIMED_LINE_SCHEMA = "line_id bigint, src_file string, arrived_at timestamp_ntz,
 
 
 def read_line_stream(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream a folder of arriving line-table files, oldest file first."""
+    """Stream a folder of arriving line-table files, oldest file first.
+
+    A file may arrive with any modification time: none is skipped for being
+    older than others. For that the checkpoint remembers the names of all
+    files of the last ten years.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "3650d")
         .parquet(landing_dir)
         .select(*[f.strip().split(" ")[0] for f in schema.split(",")])
     )

@@ -9,6 +9,7 @@ import os
 
 import pytest
 
+from tallyframe import queries
 from tallyframe.plans import jobs
 
 
@@ -249,3 +250,9 @@ def test_xml_properties_from_raw_files(spark, scratch):
     out = os.path.join(scratch, "out")
     jobs.xml_properties(spark, path, out)
     assert read_text(out) == ["a\t1", "b\t2"]
+
+
+@pytest.mark.parametrize("name", ["token_frequencies", "credit_totals", "max_sale", "top_transaction", "poorly_rated", "xml_properties"])
+def test_report_queries_come_sorted_by_key(spark, data_root, name):
+    keys = [r[0] for r in getattr(queries, name)(spark, f"{data_root}/sf0.01").collect()]
+    assert keys == sorted(keys, key=lambda k: (k is not None, (k or "").encode()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregates import count_classes, integer_avg_by_key, last_by_key, max_by_key, top_record_by_key
@@ -128,3 +129,14 @@ def test_simple_lower_matches_simple_case_mapping(spark):
     df = spark.createDataFrame([("İSTANBUL",), ("ΑΘΗΝΑΣ",), ("ÅRHUS",), ("Straße",)], "c string")
     got = [r[0] for r in df.select(simple_lower("c")).collect()]
     assert got == ["istanbul", "αθηνασ", "århus", "straße"]
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_of_many_wide_rows_have_no_gaps(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        rows = spark.range(1_200_000).selectExpr("md5(string(id)) AS k", "repeat('x', int(id % 40)) AS other")
+        found = with_positions(rows, ["k"]).agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first()
+        assert tuple(found) == (1, 1_200_000, 1_200_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

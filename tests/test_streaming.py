@@ -161,3 +161,24 @@ def test_enriched_stream_emits_each_line_once(spark, scratch):
     assert got.where(F.col("cust_id") == "7").select("address").collect()[0][0] == "b@example.com Bo"
     set_aside = spark.read.parquet(os.path.join(out, "_quarantine_directory", "start=*"))
     assert sorted(r["line_id"] for r in set_aside.collect()) == [3, 3]  # one snapshot per start
+
+
+@pytest.mark.parametrize("kind", ["tokens", "upsert"])
+def test_file_with_an_old_modification_time_is_read(spark, scratch, kind):
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+
+    def run() -> set[str]:
+        if kind == "tokens":
+            jobs.token_frequencies_stream(spark, landing, out, ck, files_per_batch=1)
+            return {r["token"] for r in jobs.token_frequencies_result(spark, out).collect()}
+        jobs.upsert_stream(spark, "users", landing, out, ck, files_per_batch=1)
+        return {r["cust_id"] for r in jobs.upsert_result(spark, "users", out).collect()}
+
+    nxt = land(spark, landing, [["1,a@x.test,Ann"]])
+    run()
+    land(spark, landing, [["2,b@x.test,Bo"]], start_id=nxt, first_file=1)
+    folder = os.path.join(landing, "file=001")
+    old = time.time() - 10 * 86_400
+    for name in os.listdir(folder):
+        os.utime(os.path.join(folder, name), (old, old))
+    assert {"1", "2"} <= run()
