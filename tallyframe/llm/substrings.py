@@ -10,8 +10,10 @@ quarter of all positions is enough.
 2. Only around these, whole windows are hashed and compared in turn, which
    extends every hit to exactly the words that repeat.
 
-Each task sends a hash on once, however often it has met it, so a passage in
-a third of all texts costs one row for each task and not one for each text.
+Of texts that are equal as a whole only one takes part, since all their
+windows repeat anyway. What a task meets more than once itself needs no
+comparison, so a passage in a third of all texts brings one row for each task
+to the place where its hash is compared, and not one for each text.
 """
 
 from __future__ import annotations
@@ -20,11 +22,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallyframe.llm.text_arrays import SPACES, Splitter, Words, covered, signed, texts_of
+from tallyframe.llm.text_arrays import SPACES, Splitter, Words, covered, mix, signed, texts_of
+from tallyframe.storage import saved, sent_if_few
 
 WINDOW = 35
 PERIOD = 21
@@ -35,20 +39,21 @@ BATCH_HASHES = 1_000_000
 _WORDS = Splitter(SPACES)
 _ROW = "text_key"
 
-#: A hash and where it was met: ``own`` is 0 for the first place of its batch, else unique there; ``met`` how often the batch met it.
-_MET = "hash long, own long, met long, text_key long, place long"
+#: A hash and where it was met. ``place`` is doubled, plus 1 if it is known to repeat.
+_MET = "hash long, text_key long, place long"
 
 
 def _met(hashes: np.ndarray, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(hashes, kind="stable")
     hashes, keys, places = hashes[order], keys[order], places[order]
-    head = np.ones(len(hashes), bool)
-    head[1:] = hashes[1:] != hashes[:-1]
-    group = np.cumsum(head) - 1
-    met = np.bincount(group)[group] if len(group) else group
-    own = np.where(head, 0, np.arange(1, len(hashes) + 1))
-    columns = [signed(hashes), *(pa.array(c.astype(np.int64)) for c in (own, met, keys, places))]
-    return pa.RecordBatch.from_arrays(columns, names=["hash", "own", "met", _ROW, "place"])
+    again = np.zeros(len(hashes), bool)
+    again[1:] = hashes[1:] == hashes[:-1]
+    repeats = again.copy()
+    repeats[:-1] |= again[1:]
+    # The first place stands for the hash; the others, known to repeat, are dealt out by hashes of their own.
+    own = mix(keys.view(np.uint64) ^ mix(places.astype(np.uint64)))
+    columns = [signed(np.where(again, own, hashes)), pa.array(keys), pa.array(places * 2 + repeats)]
+    return pa.RecordBatch.from_arrays(columns, names=["hash", _ROW, "place"])
 
 
 def _hashed(rows: DataFrame, pick: Callable[[Words, pa.RecordBatch, int], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -58,6 +63,7 @@ def _hashed(rows: DataFrame, pick: Callable[[Words, pa.RecordBatch, int], tuple[
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         size = 0
         for batch in batches:
+            batch = batch.filter(pc.fill_null(batch.column("stands_in"), True))
             keys = batch.column(_ROW).to_numpy()
             for texts in texts_of(batch.column("text")):
                 words = _WORDS.split(texts)
@@ -76,8 +82,16 @@ def _hashed(rows: DataFrame, pick: Callable[[Words, pa.RecordBatch, int], tuple[
 
 def _repeated(met: DataFrame) -> DataFrame:
     """For each text the places whose hash was met more than once: ``text_key, places``."""
-    total = F.sum("met").over(Window.partitionBy("hash", "own"))
-    return met.withColumn("total", total).where("total > 1").groupBy(_ROW).agg(F.collect_set("place").alias("places"))
+    rows = met.withColumn("rows", F.count("*").over(Window.partitionBy("hash"))).where("rows > 1 or place % 2 = 1")
+    return rows.groupBy(_ROW).agg(F.collect_set(F.shiftright("place", 1)).alias("places"))
+
+
+def _copies(keyed: DataFrame) -> DataFrame:
+    """Texts that others equal as a whole: ``text_key, stands_in``, true for one of each group."""
+    rows = keyed.select(_ROW, F.xxhash64("text").alias("whole"))
+    groups = saved(rows.groupBy("whole").agg(F.count("*").alias("rows"), F.min(_ROW).alias("first")).where("rows > 1"))
+    found = rows.join(groups, "whole").select(_ROW, (F.col(_ROW) == F.col("first")).alias("stands_in"))
+    return saved(found.distinct())
 
 
 def _anchors(window: int) -> Callable:
@@ -119,9 +133,10 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     if window < PERIOD:
         raise ValueError(f"a window has {PERIOD} words or more")
-    rows = documents.drop("n_words", "n_removed", _ROW, "places")
+    rows = documents.drop("n_words", "n_removed", _ROW, "places", "stands_in")
     keyed = rows.withColumn(_ROW, F.xxhash64("doc_id", "text"))
-    shared = _repeated(_hashed(keyed.select(_ROW, "text"), _anchors(window)))
+    keyed = keyed.join(sent_if_few(_copies(keyed)), _ROW, "left")
+    shared = _repeated(_hashed(keyed.select(_ROW, "text", "stands_in"), _anchors(window)))
     # Both joins take the same columns, so that the texts move once.
     repeats = _repeated(_hashed(keyed.join(shared, _ROW), _windows_around(window)))
     schema = StructType(
@@ -131,11 +146,11 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             StructField("n_removed", LongType()),
         ]
     )
-    text_at = rows.columns.index("text")
+    text_at, width = rows.columns.index("text"), len(rows.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column, places = batch.column(text_at), batch.column(batch.num_columns - 1)
+            column, places, copied = batch.column(text_at), batch.column("places"), batch.column("stands_in").is_valid()
             kept: list[str | None] = []
             counts: list[np.ndarray] = []
             removed: list[int] = []
@@ -143,12 +158,14 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 words = _WORDS.split(texts)
                 counts.append(np.diff(words.first))
                 for i in range(texts.count):
+                    a, b = words.first[i], words.first[i + 1]
                     begins = places[texts.first + i].as_py()
+                    if copied[texts.first + i].as_py():
+                        begins = range(b - a - window + 1)
                     if not begins:
                         kept.append(column[texts.first + i].as_py())
                         removed.append(0)
                         continue
-                    a, b = words.first[i], words.first[i + 1]
                     gone = covered(np.array(begins), window, b - a)
                     bytes_gone = np.zeros(texts.offsets[i + 1] - texts.offsets[i] + 1, np.int64)
                     # A word goes with the white space after it.
@@ -160,8 +177,8 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                     removed.append(int(gone.sum()))
             if kept:
                 n_words = pa.array(np.concatenate(counts).astype(np.int64))
-                others = list(batch.columns[:-2])
+                others = batch.columns[:width]
                 others[text_at] = pa.array(kept, pa.string())
                 yield pa.RecordBatch.from_arrays([*others, n_words, pa.array(removed, pa.int64())], names=schema.names)
 
-    return keyed.join(repeats, _ROW, "left").select(*[keyed[c] for c in rows.columns], _ROW, "places").mapInArrow(run, schema)
+    return keyed.join(repeats, _ROW, "left").select(*[keyed[c] for c in rows.columns], "stands_in", "places").mapInArrow(run, schema)
