@@ -6,9 +6,9 @@ among the first few (the prefix), have similar sizes, and first meet early
 enough in both; so documents are joined on their prefixes and only pairs that
 pass these tests are compared in full, each once.
 
-Groups of copies don't become pairs of copies. Equal sets are one node. Of
-the nodes that share a shingle, each is first compared with one of them only;
-after that, pairs matter only between different groups.
+Groups of copies don't become pairs of copies. Equal sets are one node. Each
+node is first compared with one other only, the smallest it shares a shingle
+with; after that, pairs matter only between different groups.
 """
 
 from __future__ import annotations
@@ -23,14 +23,12 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.text_arrays import SPACES, Splitter, Words, mix, signed, texts_of, window_hashes
 from tallyframe.operators.graph import connected_components
-from tallyframe.storage import saved
+from tallyframe.storage import saved, sent_if_few
 
 GRAM = 5
 SIMILARITY = 0.8
 #: Shingles are counted in this many groups by hash, to know which are widespread.
-COUNTERS = 1 << 18
-#: Keys up to this many rows (16 bytes each) are sent to all tasks; more are joined by shuffling.
-SENT_KEYS = 4_000_000
+COUNTERS = 1 << 19
 
 _WORDS = Splitter(SPACES, fold_case=True)
 
@@ -53,7 +51,11 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
 
 
 def _spread(documents: DataFrame, gram: int) -> np.ndarray:
-    """How widespread the shingles of each counter are, from 0 to 255 in steps of a quarter doubling."""
+    """How widespread the shingles of each counter are, from 0 to 255.
+
+    Steps are fine (1/64 of a doubling) from the usual count on, so that a
+    shingle in a few dozen texts stands out from those of a single text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
@@ -67,7 +69,8 @@ def _spread(documents: DataFrame, gram: int) -> np.ndarray:
     found = rows.toArrow()
     counts = np.zeros(COUNTERS, np.int64)
     counts[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return np.minimum(4 * np.log2(counts + 1), 255).astype(np.uint64)
+    usual = np.quantile(counts, 0.02)
+    return np.clip(64 * np.log2((counts + 1) / (usual + 1)), 0, 255).astype(np.uint64)
 
 
 def _needed(share: Fraction, size: int) -> int:
@@ -126,18 +129,13 @@ def similar(one: np.ndarray, other: np.ndarray, similarity: Fraction) -> bool:
     return len(np.intersect1d(one, other, assume_unique=True)) >= need
 
 
-def _sent_if_few(keys: DataFrame) -> DataFrame:
-    """``keys`` marked for broadcast if they are at most ``SENT_KEYS`` rows."""
-    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
-
-
 def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame, gram: int, similarity: Fraction) -> DataFrame:
     """Those of ``pairs`` (node, hub) whose whole texts are similar enough."""
     pairs = saved(pairs)
     wanted = pairs.select("node").union(pairs.select(F.col("hub").alias("node"))).distinct()
     holders = saved(sets.join(wanted, "node").groupBy("node").agg(F.min("text_key").alias("text_key")))
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("text_key"), "text")
-    texts = saved(keyed.join(_sent_if_few(holders), "text_key").select("node", "text"))
+    texts = saved(keyed.join(sent_if_few(holders), "text_key").select("node", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, np.zeros(0, np.uint64)
@@ -183,7 +181,7 @@ def duplicate_groups(documents: DataFrame, gram: int = GRAM, similarity: float =
     shared = saved(entries.join(met, "shingle"))
     hub_size, hub_place = F.shiftright("hub_at", 31), F.col("hub_at").bitwiseAND(F.lit((1 << 31) - 1))
     first = shared.where(F.col("node") != F.col("hub")).where(_possible(share, F.col("size"), F.col("place"), hub_size, hub_place))
-    links = _linked(first.select("node", "hub").distinct(), documents, sets, gram, share)
+    links = _linked(first.groupBy("node").agg(F.min("hub").alias("hub")), documents, sets, gram, share)
     groups = _groups(links)
 
     # Only pairs between different groups can still matter.
@@ -222,4 +220,4 @@ def without_near_duplicates(documents: DataFrame, gram: int = GRAM, similarity:
     """
     groups = duplicate_groups(documents, gram, similarity)
     surplus = saved(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
-    return documents.join(_sent_if_few(surplus), "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(sent_if_few(surplus), "doc_id", "left_anti").select(*documents.columns)
