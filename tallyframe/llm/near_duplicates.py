@@ -7,8 +7,8 @@ enough in both; so documents are joined on their prefixes and only pairs that
 pass these tests are compared in full, each once.
 
 Groups of copies don't become pairs of copies. Equal sets are one node. Each
-node is first compared with one other only, the smallest it shares a shingle
-with; after that, pairs matter only between different groups.
+node is first compared with one other only, with which it shares most of its
+first shingles; after that, pairs matter only between different groups.
 """
 
 from __future__ import annotations
@@ -60,8 +60,10 @@ def _spread(documents: DataFrame, gram: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for hashes in _sets(batch.column(0), gram):
-                counts += 0 if not len(hashes) else np.bincount(_counter(hashes), minlength=COUNTERS)
+            for texts in texts_of(batch.column(0)):
+                words = _WORDS.split(texts)
+                sets = [_shingles(words, i, gram) for i in range(texts.count)]
+                counts += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["counter", "n"])
 
@@ -171,17 +173,18 @@ def duplicate_groups(documents: DataFrame, gram: int = GRAM, similarity: float =
     share = Fraction(similarity).limit_denominator(10_000)
     sets = saved(_prefixes(documents, gram, share))
     entries = sets.where("node is not null").select("node", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "shingle"))
+    # Of the sets that share a shingle, the one with the fewest rarer shingles is the most typical: their hub.
     met = saved(
-        entries.withColumn("at", F.shiftleft(F.col("size"), 31).bitwiseOR(F.col("place")))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.min_by("at", "node").alias("hub_at"))
-        .where("hub < last")
-        .drop("last")
+        entries.groupBy("shingle")
+        .agg(F.min("node").alias("first"), F.max("node").alias("last"), F.min_by("node", F.col("place") / F.col("size")).alias("hub"))
+        .where("first < last")
+        .select("shingle", "hub")
     )
     shared = saved(entries.join(met, "shingle"))
-    hub_size, hub_place = F.shiftright("hub_at", 31), F.col("hub_at").bitwiseAND(F.lit((1 << 31) - 1))
-    first = shared.where(F.col("node") != F.col("hub")).where(_possible(share, F.col("size"), F.col("place"), hub_size, hub_place))
-    links = _linked(first.groupBy("node").agg(F.min("hub").alias("hub")), documents, sets, gram, share)
+    first = shared.where(F.col("node") != F.col("hub"))
+    # The hub that a node shares most of its first shingles with is most likely its near duplicate.
+    met_often = first.groupBy("node", "hub").count().groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    links = _linked(met_often, documents, sets, gram, share)
     groups = _groups(links)
 
     # Only pairs between different groups can still matter.
