@@ -176,12 +176,17 @@ def duplicate_groups(documents: DataFrame, gram: int = GRAM, similarity: float =
     # Of the sets that share a shingle, the one with the fewest rarer shingles is the most typical: their hub.
     met = saved(
         entries.groupBy("shingle")
-        .agg(F.min("node").alias("first"), F.max("node").alias("last"), F.min_by("node", F.col("place") / F.col("size")).alias("hub"))
+        .agg(
+            F.min("node").alias("first"),
+            F.max("node").alias("last"),
+            # Three picks by the same measure in one aggregate are of the same row, and need no sorting as one record would.
+            *[F.min_by(c, F.col("place") / F.col("size")).alias(name) for c, name in (("node", "hub"), ("size", "hub_size"), ("place", "hub_place"))],
+        )
         .where("first < last")
-        .select("shingle", "hub")
+        .drop("first", "last")
     )
     shared = saved(entries.join(met, "shingle"))
-    first = shared.where(F.col("node") != F.col("hub"))
+    first = shared.where((F.col("node") != F.col("hub")) & _possible(share, *map(F.col, ("size", "place", "hub_size", "hub_place"))))
     # The hub that a node shares most of its first shingles with is most likely its near duplicate.
     met_often = first.groupBy("node", "hub").count().groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
     links = _linked(met_often, documents, sets, gram, share)
