@@ -151,10 +151,10 @@ def unrated_movies(movie_lines: DataFrame, rating_lines: DataFrame) -> DataFrame
 
 def ratings_without_movie(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
     """Rated movie ids with no current catalogue row: ratings and distinct users."""
-    per_movie = rating_events(rating_lines).groupBy("movie_id").agg(
+    unknown = without_match(rating_events(rating_lines), current_movies(movie_lines).select("movie_id"), "movie_id")
+    return unknown.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users")
     )
-    return without_match(per_movie, current_movies(movie_lines).select("movie_id"), "movie_id")
 
 
 def movie_rating_histogram(rating_lines: DataFrame) -> DataFrame:
@@ -163,13 +163,16 @@ def movie_rating_histogram(rating_lines: DataFrame) -> DataFrame:
 
 
 def rating_activity_daily(rating_lines: DataFrame) -> DataFrame:
-    """Ratings, distinct raters and distinct movies per UTC day of the rating time."""
-    r = rating_events(rating_lines)
-    return r.groupBy(F.to_date("rated_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-    )
+    """Ratings, distinct raters and distinct movies per UTC day of the rating time.
+
+    Users and movies are counted apart: two distinct counts in one aggregate
+    would repeat every rating three times.
+    """
+    r = rating_events(rating_lines).withColumn("day", F.to_date("rated_at"))
+    by_user = r.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    users = by_user.groupBy("day").agg(F.sum("n").alias("n_ratings"), F.count("user_id").alias("n_users"))
+    movies = r.select("day", "movie_id").distinct().groupBy("day").agg(F.count("movie_id").alias("n_movies"))
+    return users.join(movies, "day").select("day", "n_ratings", "n_users", "n_movies")
 
 
 def late_rating_report(rating_lines: DataFrame, late_seconds: int = 3600) -> DataFrame:
