@@ -4,9 +4,10 @@ Nodes on the left (for example customers) are linked through shared nodes
 on the right (for example email addresses). Every left node starts labelled
 with its own id; each round moves the smallest label across the shared
 nodes and then jumps every label to its own label's label, which shortens
-long chains. Rounds repeat until no label changes. Each round is a few
-shuffled aggregates and joins over the edge list, and the labels are stored
-in the shared folder, so the loop runs the same way on any data size.
+long chains. Rounds repeat until linked nodes all have the same label. Each
+round is a few shuffled aggregates and joins over the edge list, and the
+labels are stored in the shared folder, so the loop runs the same way on any
+data size.
 """
 
 from __future__ import annotations
@@ -28,25 +29,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = saved(nodes.select("node").distinct().withColumn("component", F.col("node")))
     while True:
         # Stored before it is joined: Spark then splits a shared node that very many edges name.
-        via_min = saved(edges.join(labels, "node").groupBy("via").agg(F.min("component").alias("via_component")))
-        pushed = edges.join(via_min, "via").groupBy("node").agg(F.min("via_component").alias("pushed"))
-        stepped = saved(
-            labels.join(pushed, "node", "left").select(
-                "node",
-                F.col("component").alias("before"),
-                F.least("component", F.coalesce("pushed", "component")).alias("component"),
-            )
+        via = saved(
+            edges.join(labels, "node").groupBy("via").agg(F.min("component").alias("pushed"), F.max("component").alias("highest"))
         )
+        if via.where(F.col("pushed") < F.col("highest")).isEmpty():
+            return labels
+        pushed = edges.join(via, "via").groupBy("node").agg(F.min("pushed").alias("pushed"))
+        stepped = saved(labels.join(pushed, "node", "left").select("node", F.least("component", "pushed").alias("component")))
         # Pointer jump: take the label of the node named by the label.
         jump = stepped.select(F.col("node").alias("component"), F.col("component").alias("jumped"))
-        new_labels = saved(
-            stepped.join(jump, "component", "left").select(
-                "node", "before", F.least("component", F.coalesce("jumped", "component")).alias("component")
-            )
-        )
-        labels = new_labels.select("node", "component")
-        if new_labels.where(F.col("component") != F.col("before")).isEmpty():
-            return labels
+        labels = saved(stepped.join(jump, "component", "left").select("node", F.least("component", "jumped").alias("component")))
 
 
 def with_component_sizes(labels: DataFrame) -> DataFrame:
