@@ -173,9 +173,12 @@ def duplicate_groups(documents: DataFrame, gram: int = GRAM, similarity: float =
     share = Fraction(similarity).limit_denominator(10_000)
     sets = saved(_prefixes(documents, gram, share))
     entries = sets.where("node is not null").select("node", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "shingle"))
+    # Most shingles occur once. They are left out by a count alone, before anything wider is grouped.
+    recurring = saved(entries.groupBy("shingle").count().where("count > 1").select("shingle"))
+    candidates = saved(entries.join(recurring, "shingle"))
     # Of the sets that share a shingle, the one with the fewest rarer shingles is the most typical: their hub.
     met = saved(
-        entries.groupBy("shingle")
+        candidates.groupBy("shingle")
         .agg(
             F.min("node").alias("first"),
             F.max("node").alias("last"),
@@ -185,7 +188,7 @@ def duplicate_groups(documents: DataFrame, gram: int = GRAM, similarity: float =
         .where("first < last")
         .drop("first", "last")
     )
-    shared = saved(entries.join(met, "shingle"))
+    shared = saved(candidates.join(met, "shingle"))
     first = shared.where((F.col("node") != F.col("hub")) & _possible(share, *map(F.col, ("size", "place", "hub_size", "hub_place"))))
     # The hub that a node shares most of its first shingles with is most likely its near duplicate.
     met_often = first.groupBy("node", "hub").count().groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
