@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.fields import ascii_lower
 from tallyframe.functions.xml import element_text, framed_records, has_cut_record
+from tallyframe.storage import saved
 
 
 def tagged_record_spans(xml_files: DataFrame) -> DataFrame:
@@ -71,6 +72,34 @@ def xml_file_summary(xml_files: DataFrame) -> DataFrame:
     )
 
 
+def effective_settings(xml_files: DataFrame) -> DataFrame:
+    """The settings in effect in each folder once its files have loaded in order of path.
+
+    A later record replaces an earlier one of its name until a final one has
+    loaded; that one stays, and later ones are refused. ``n_refused`` counts
+    refused records that would have changed the value.
+    """
+    folder = F.when(F.col("path").contains("/"), F.regexp_replace("path", r"(?s)/[^/]*\z", "")).otherwise("")
+    order = F.struct("path", "file_id", "ordinal", "value")
+    records = xml_property_records(xml_files).where(F.col("name") != "")
+    records = saved(records.select(folder.alias("folder"), "name", order.alias("record"), F.coalesce("final", F.lit(False)).alias("final")))
+    ends = records.groupBy("folder", "name").agg(F.max("record").alias("last"), F.min(F.when(F.col("final"), F.col("record"))).alias("locked"))
+    refused = (
+        records.join(ends.where("locked is not null").select("folder", "name", "locked"), ["folder", "name"])
+        .where((F.col("record") > F.col("locked")) & ~F.col("record.value").eqNullSafe(F.col("locked.value")))
+        .groupBy("folder", "name")
+        .agg(F.count(F.lit(1)).alias("n_refused"))
+    )
+    held = F.coalesce("locked", "last")
+    return ends.join(refused, ["folder", "name"], "left").select(
+        "folder",
+        "name",
+        *[held[c].alias(c) for c in ("value", "file_id", "ordinal")],
+        F.col("locked").isNotNull().alias("locked"),
+        F.coalesce("n_refused", F.lit(0)).alias("n_refused"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TAGGED_RECORD_SPANS_SQL = """

@@ -8,13 +8,14 @@ normalisation).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.fields import simple_lower, tokens
 from tallyframe.operators.aggregates import count_by_key
 from tallyframe.operators.order import top_k
 from tallyframe.plans.sql_parts import TAG_TOKENS
+from tallyframe.storage import saved
 
 
 def explode_tokens(lines: DataFrame, sep: str = ",", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -66,6 +67,27 @@ def tag_variants(tag_lines: DataFrame) -> DataFrame:
     return agg.where(F.size("variants") >= 2)
 
 
+def related_tags(tag_lines: DataFrame, k: int = 5) -> DataFrame:
+    """For each tag the ``k`` tags whose lines overlap most with its own (shared lines over lines with either).
+
+    Equal tag sets are counted once with their number of lines, and each pair
+    of tags is counted in one direction, before it is turned both ways.
+    """
+    sets = F.array_sort(F.array_distinct(F.filter(tokens("line"), lambda t: t != "")))
+    lines = saved(tag_lines.select(sets.alias("tags")).groupBy("tags").agg(F.count(F.lit(1)).alias("n")))
+    alone = lines.select(F.explode("tags").alias("tag"), "n").groupBy("tag").agg(F.sum("n").alias("n_tag"))
+    firsts = lines.select("tags", "n", F.explode("tags").alias("one"))
+    pairs = firsts.select("one", F.explode(F.filter("tags", lambda t: t > F.col("one"))).alias("other"), "n")
+    both = pairs.groupBy("one", "other").agg(F.sum("n").alias("n_both"))
+    for side in ("one", "other"):
+        both = both.join(alone.select(F.col("tag").alias(side), F.col("n_tag").alias(f"n_{side}")), side)
+    both = both.withColumn("similarity", F.col("n_both") / (F.col("n_one") + F.col("n_other") - F.col("n_both")))
+    ways = F.array(*[F.struct(F.col(a).alias("token"), F.col(b).alias("related")) for a, b in (("one", "other"), ("other", "one"))])
+    closest = Window.partitionBy("token").orderBy(F.desc("similarity"), "related")
+    ranked = both.select(F.inline(ways), "n_both", "similarity").withColumn("rank", F.row_number().over(closest))
+    return ranked.where(F.col("rank") <= k).select("token", "rank", "related", "n_both", "similarity")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TOKEN_FREQUENCIES_SQL = f"WITH {TAG_TOKENS} SELECT token, count(*) AS n FROM tag_t GROUP BY token"
@@ -82,3 +104,20 @@ WITH {TAG_TOKENS}
 SELECT lower(trim(token, ' ')) AS norm, list_sort(list(DISTINCT token)) AS variants, count(*) AS n_tokens
 FROM tag_t GROUP BY 1 HAVING count(DISTINCT token) >= 2
 """
+
+RELATED_TAGS_SQL = f"""
+WITH {TAG_TOKENS},
+d AS (SELECT DISTINCT line_id, token FROM tag_t WHERE token <> ''),
+c AS (SELECT token, count(*) AS n FROM d GROUP BY 1),
+b AS (
+  SELECT x.token, y.token AS related, count(*) AS n_both
+  FROM d x JOIN d y ON x.line_id = y.line_id AND x.token <> y.token GROUP BY 1, 2
+),
+s AS (
+  SELECT b.*, n_both / (c.n + r.n - n_both) AS similarity
+  FROM b JOIN c ON c.token = b.token JOIN c r ON r.token = b.related
+)
+SELECT token, CAST(row_number() OVER (PARTITION BY token ORDER BY similarity DESC, related) AS INTEGER) AS rank,
+  related, n_both, similarity
+FROM s QUALIFY rank <= 5
+"""

@@ -344,6 +344,52 @@ def city_name_variants(txn_lines: DataFrame) -> DataFrame:
     return agg.where(F.size("variants") >= 2)
 
 
+def customer_retention(txn_lines: DataFrame) -> DataFrame:
+    """Of the customers who first buy in a month, how many buy again in each later month.
+
+    Refunds and zero amounts are no purchases. A customer is one row with the
+    set of months they bought in, built on the map side first.
+    """
+    month = F.year("txn_date") * 12 + F.month("txn_date") - 1
+    buyers = current_transactions(txn_lines).where("amount > 0").groupBy("cust_id").agg(F.collect_set(month).alias("months"))
+    active = buyers.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counted = active.groupBy("first", (F.col("month") - F.col("first")).alias("month_no")).agg(F.count(F.lit(1)).alias("n_active"))
+    # Everyone is active in their first month; one row per month and cohort is left here.
+    counted = counted.withColumn("n_cohort", F.max("n_active").over(Window.partitionBy("first")))
+    cohort = F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1))
+    return counted.select(cohort.alias("cohort"), "month_no", "n_active", "n_cohort", (F.col("n_active") / F.col("n_cohort")).alias("retention"))
+
+
+def sales_restatements(txn_lines: DataFrame) -> DataFrame:
+    """Daily sales per city as every file in turn first publishes or restates them.
+
+    Files arrive in order of their first line. A file's latest version of a
+    transaction takes its old amount off the old day and city and adds the
+    new one; those changes, summed per file, run up to the published totals.
+    """
+    files = txn_lines.groupBy("src_file").agg(F.min("line_id").alias("arrival"))
+    fields = ["txn_date", "city", "amount"]
+    versions = ok_rows(parse_transactions_full(txn_lines)).groupBy("txn_id", "src_file").agg(
+        F.max("line_id").alias("line_id"), F.max_by(F.struct(*fields), "line_id").alias("new")
+    )
+    so_far = Window.partitionBy("txn_id").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    taken = versions.join(files, "src_file").select(
+        "src_file", "arrival", "line_id", "new", F.max("line_id").over(so_far).alias("before"), F.max_by("new", "line_id").over(so_far).alias("old")
+    ).where("before is null or line_id > before")
+    sides = F.array(F.struct("new.*", F.lit(1).alias("sign")), F.struct("old.*", F.lit(-1).alias("sign")))
+    changes = (
+        taken.select("src_file", "arrival", F.inline(sides))
+        .where("txn_date is not null")
+        .groupBy("src_file", "arrival", "txn_date", "city")
+        .agg(F.sum("sign").alias("n"), F.sum(F.col("amount").cast("long") * F.col("sign")).alias("total"))
+        .where("n <> 0 or total <> 0")
+    )
+    published = Window.partitionBy("txn_date", "city").orderBy("arrival")
+    running = published.rowsBetween(Window.unboundedPreceding, 0)
+    totals = changes.select("src_file", "arrival", "txn_date", "city", F.sum("total").over(running).alias("new_total"), F.sum("n").over(running).alias("n_txn"))
+    return totals.select("src_file", "txn_date", "city", F.lag("new_total").over(published).alias("old_total"), "new_total", "n_txn")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CREDIT = ascii_lower_sql("f[7]") + " = 'credit'"
@@ -483,3 +529,12 @@ SELECT cust_id, month, n_txn, total,
   total - lag(total) OVER (PARTITION BY cust_id ORDER BY month) AS change
 FROM m
 """
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH {TXN_CURRENT},
+b AS (SELECT DISTINCT cust_id, date_trunc('month', txn_date) AS m FROM txn_cur WHERE amount > 0),
+f AS (SELECT cust_id, min(m) AS cohort FROM b GROUP BY 1),
+n AS (SELECT cohort, count(*) AS n_cohort FROM f GROUP BY 1),
+a AS (SELECT cohort, CAST(date_diff('month', cohort, m) AS INTEGER) AS month_no, count(*) AS n_active FROM b JOIN f USING (cust_id) GROUP BY 1, 2)
+SELECT CAST(cohort AS DATE) AS cohort, month_no, n_active, n_cohort, n_active / n_cohort AS retention FROM a JOIN n USING (cohort)
+"""

@@ -10,10 +10,13 @@ choose the column order of the result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans import logs, movies, parsing, recommend, settings, staff, tags, transactions, upserts, users
 from tallyframe.sources.lines import read_table
+from tallyframe.storage import shared_folder
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -378,3 +381,42 @@ def xml_conflicting_properties(spark: SparkSession, tables_dir: str) -> DataFram
 def xml_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: framed records, records without a name, and whether a cut record was dropped."""
     return settings.xml_file_summary(_t(spark, tables_dir, "xml_files"))
+
+
+def effective_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The settings in effect in each folder after its files have loaded, final ones locked."""
+    return settings.effective_settings(_t(spark, tables_dir, "xml_files"))
+
+
+# ---------------------------------------------------------------- trends and relations
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first buy in a month, how many buy again in each later month."""
+    return transactions.customer_retention(_t(spark, tables_dir, "txn_lines"))
+
+
+def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per city as every arriving file first publishes or restates them."""
+    return transactions.sales_restatements(_t(spark, tables_dir, "txn_lines"))
+
+
+def log_error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a gateway host logs over three times its usual number of errors."""
+    return logs.log_error_bursts(_t(spark, tables_dir, "gateway_log_lines"))
+
+
+def multiline_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gateway log records put back together from their lines; lines of no record go to a folder of their own."""
+    aside = f"{shared_folder(spark)}/lines-without-record/{uuid.uuid4().hex}"
+    return logs.multiline_log_records(_t(spark, tables_dir, "gateway_log_lines"), aside)
+
+
+def related_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five tags most closely tied to each tag by sharing its lines."""
+    return tags.related_tags(_t(spark, tables_dir, "tag_lines"))
+
+
+def rating_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stars that club members are expected to give to movies they rate later, next to those they gave."""
+    return recommend.rating_forecast(_t(spark, tables_dir, "club_rating_lines"))
