@@ -2,7 +2,7 @@
 
 The merge is associative: the state for a key is the row with the largest
 ``line_id`` plus a running count of versions. Merging runs of files one by
-one (see :mod:`tallyframe.streaming.upserts`) or all lines at once gives the
+one (see :func:`tallyframe.streaming.jobs.upsert_stream`) or all lines at once gives the
 same table, so the batch form below is also the reference for the
 incremental one. It is a single hash aggregate on the key.
 """
