@@ -135,7 +135,8 @@ def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame, gram: int,
     """Those of ``pairs`` (node, hub) whose whole texts are similar enough."""
     pairs = saved(pairs)
     wanted = pairs.select("node").union(pairs.select(F.col("hub").alias("node"))).distinct()
-    holders = saved(sets.join(wanted, "node").groupBy("node").agg(F.min("text_key").alias("text_key")))
+    # Copies are combined before they are dealt by node, so a large group is a few rows.
+    holders = saved(sets.groupBy("node").agg(F.min("text_key").alias("text_key")).join(wanted, "node"))
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("text_key"), "text")
     texts = saved(keyed.join(sent_if_few(holders), "text_key").select("node", "text"))
 
