@@ -161,16 +161,8 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(ends, ends)
 
 
-def duplicate_groups(documents: DataFrame, gram: int = GRAM, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every document.
-
-    ``n_shingles`` is the number of distinct shingles of ``gram`` words
-    (ASCII case is ignored; a shorter text is one shingle). Documents link
-    when the Jaccard similarity of their shingles is at least ``similarity``;
-    ``component_id`` is the smallest id that links reach, the document's own
-    included. Texts without words, null ones too, link with nothing. Repeated
-    rows link like any equal texts.
-    """
+def _grouped(documents: DataFrame, gram: int, similarity: float) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component, component_id`` for every document; texts without words have no ``component``."""
     share = Fraction(similarity).limit_denominator(10_000)
     sets = saved(_prefixes(documents, gram, share))
     entries = sets.where("node is not null").select("node", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "shingle"))
@@ -219,17 +211,39 @@ def duplicate_groups(documents: DataFrame, gram: int = GRAM, similarity: float =
     smallest = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     in_group = saved(smallest.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component")))
     heads = in_group.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = saved(in_group.join(heads, "component").select("node", "component_id"))
-    return sets.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    named = saved(in_group.join(heads, "component").select("node", "component", "component_id"))
+    return sets.select("doc_id", "text_key", "n_shingles", "node").join(named, "node", "left").drop("node")
+
+
+def duplicate_groups(documents: DataFrame, gram: int = GRAM, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every document.
+
+    ``n_shingles`` is the number of distinct shingles of ``gram`` words
+    (ASCII case is ignored; a shorter text is one shingle). Documents link
+    when the Jaccard similarity of their shingles is at least ``similarity``;
+    ``component_id`` is the smallest id that links reach, the document's own
+    included. Texts without words, null ones too, link with nothing. Repeated
+    rows link like any equal texts.
+    """
+    return _grouped(documents, gram, similarity).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def without_near_duplicates(documents: DataFrame, gram: int = GRAM, similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``documents`` without those that have a smaller id in their group of near duplicates.
+    """Exactly one row of ``documents`` for each group of near duplicates: one with the group's smallest id.
 
-    Rows without an id stay, and so do all rows of an id that stays.
+    Repeated rows and rows without an id are members like any others; a row
+    without an id stays only where no member has one. Texts without words are
+    in no group and all stay.
     """
-    groups = duplicate_groups(documents, gram, similarity)
-    surplus = saved(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
-    return documents.join(sent_if_few(surplus), "doc_id", "left_anti").select(*documents.columns)
+    members = _grouped(documents, gram, similarity).where("component is not null")
+    # Equal rows are combined first, so a large group of them is a few rows.
+    alike = saved(members.groupBy("component", "component_id", "doc_id", "text_key").agg(F.count("*").alias("rows")))
+    first = alike.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("text_key").alias("first_key"))
+    crowded = alike.groupBy("component").agg(F.sum("rows").alias("members")).where("members > 1").select("component")
+    judged = saved(alike.join(first.join(crowded, "component"), "component").select("text_key", "rows", (F.col("text_key") == F.col("first_key")).alias("stays")))
+    surplus = judged.where("not stays").select("text_key")
+    repeated = judged.where("stays and rows > 1").select("text_key")
+    keyed = documents.withColumn("text_key", F.xxhash64("doc_id", "text"))
+    single = keyed.join(sent_if_few(surplus.union(repeated)), "text_key", "left_anti")
+    one_each = keyed.join(sent_if_few(repeated), "text_key", "left_semi").dropDuplicates(["text_key"])
+    return single.union(one_each).select(*documents.columns)

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyframe.llm import decontamination, language_model, near_duplicates, quality, sharding, substrings, tokens
+from tallyframe.storage import saved
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -140,6 +142,28 @@ def test_near_duplicate_groups(documents, rows, gram, similarity):
     assert sorted(map(tuple, got)) == [(i, len(sets[i]), group[i]) for i, _ in rows]
 
 
+def test_one_row_of_each_group_passes_all_stages(spark, scratch):
+    """Repeated rows and copies without an id neither stay twice nor empty each other."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
+    prose = [" ".join(rng.choices(words, k=120)) for _ in range(6)]
+    near = prose[4].rsplit(" ", 1)[0] + " other"
+    rows = [(1, prose[0]), (1, prose[0]), (1, prose[0]), (2, prose[1]), (None, prose[1]), (None, prose[2]), (None, prose[2])]
+    rows += [(3, prose[3]), (4, prose[4]), (4, near), (5, prose[4]), (3, prose[5]), (6, None), (7, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    kept = near_duplicates.without_near_duplicates(frame)
+    got = [(r["doc_id"], near if r["text"] == prose[4] else r["text"]) for r in kept.collect()]
+    want = [(1, prose[0]), (2, prose[1]), (None, prose[2]), (3, prose[3]), (4, near), (3, prose[5]), (6, None), (7, "")]
+    assert kept.columns == frame.columns
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+    spark.createDataFrame([(1, "none of it")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        frame = saved(stage(spark, frame, scratch))
+    assert sorted((r["doc_id"] for r in frame.collect()), key=str) == sorted((i for i, _ in want), key=str)
+    assert frame.where("not decodes").count() == 0
+
+
 def test_token_ids_equal_the_tokenizers_own(spark, rows):
     rng = random.Random(3)
     pieces = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "a", "Bc", "'s", "'", "é", "漢", "12", ".", "!?", "<|endoftext|>", "\x85", "\x1c"]
