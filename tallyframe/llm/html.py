@@ -78,12 +78,26 @@ _INLINE = {
     "label", "mark", "q", "ruby", "rt", "rp", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in a block's class, id or role that name page furniture.
+#: Whole class names, ids and roles that name page furniture.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
-    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comment-respond comments-area comments-section "
+    "cookie-banner cookie-bar cookie-consent cookie-notice footer-widgets main-menu main-nav main-navigation nav-links nav-menu "
+    "navbar-nav newsletter-signup page-footer post-navigation related-articles related-posts search-form share-buttons side-bar "
+    "sidebar-left sidebar-right site-footer site-navigation social-links social-share widget-area".split()
 )
+_MAIN_NAMES = frozenset(("main", "main-content", "main_content", "maincontent"))
+
+
+@dataclass(frozen=True)
+class Article:
+    """An article or main element, and the elements around it that are named like furniture."""
+
+    tag: str
+    number: int
+    marks: tuple[int, ...]
 
 
 @dataclass
@@ -96,6 +110,9 @@ class Block:
     in_article: bool
     furniture: bool
     heading: bool
+    #: Numbers of the elements around the block that are named like furniture, outermost first.
+    marks: tuple[int, ...] = ()
+    article: Article | None = None
 
 
 #: A comment or declaration, or a tag: its slash, name and attributes.
@@ -108,8 +125,9 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        #: Open elements: name, whether inside the article, whether inside furniture.
-        self.open: list[tuple[str, bool, bool]] = []
+        #: Open elements: name, whether inside an article, whether inside furniture by its tag, elements named like furniture, article.
+        self.open: list[tuple[str, bool, bool, tuple[int, ...], Article | None]] = []
+        self.elements = 0
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = False
@@ -117,9 +135,9 @@ class _Reader:
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            tag, in_article, furniture = self.open[-1] if self.open else ("", False, False)
+            tag, in_article, furniture, marks, article = self.open[-1] if self.open else ("", False, False, (), None)
             heading = len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
-            self.blocks.append(Block(" ".join(words), len(words), min(self.linked, len(words)), in_article, furniture, heading))
+            self.blocks.append(Block(" ".join(words), len(words), min(self.linked, len(words)), in_article, furniture, heading, marks, article))
         self.parts, self.linked = [], 0
 
     def begin(self, tag: str, attributes: str) -> None:
@@ -129,8 +147,11 @@ class _Reader:
             self.parts.append(" ")
         named: set[str] = set()
         if "=" in attributes:
-            named = {w for value in _NAMES.findall(attributes) for w in re.findall("[a-z]+", value.lower())}
-        marked = not named.isdisjoint(_FURNITURE_NAMES)
+            named = {name for value in _NAMES.findall(attributes) for name in value.strip("\"'").lower().split()}
+        # An article inside another is a comment or the like, so its names count.
+        inner = bool(self.open and self.open[-1][4] and self.open[-1][4].tag == "article")
+        whole = tag in ("html", "body", "main") or (tag == "article" and not inner)
+        marked = not whole and not named.isdisjoint(_FURNITURE_NAMES)
         if tag in _INLINE and (tag in _EMPTY or not marked):
             return
         self.end_block()
@@ -138,9 +159,14 @@ class _Reader:
             return
         if self.open and (self.open[-1][0] == "p" or self.open[-1][0] == tag == "li"):
             self.open.pop()
-        in_article, furniture = self.open[-1][1:] if self.open else (False, False)
-        furniture = furniture or marked or tag in _FURNITURE or (tag == "header" and not in_article)
-        self.open.append((tag, in_article or tag in ("article", "main") or "main" in named, furniture))
+        in_article, furniture, marks, article = self.open[-1][1:] if self.open else (False, False, (), None)
+        furniture = furniture or tag in _FURNITURE or (tag == "header" and not in_article)
+        self.elements += 1
+        if marked:
+            marks = (*marks, self.elements)
+        if tag in ("article", "main") and not inner:
+            article = Article(tag, self.elements, marks)
+        self.open.append((tag, in_article or tag in ("article", "main") or not named.isdisjoint(_MAIN_NAMES), furniture, marks, article))
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -179,9 +205,27 @@ class _Reader:
                 self.begin(tag, attributes)
         self.text(page[at:])
         self.end_block()
+        around = _around_article(self.blocks)
+        for block in self.blocks:
+            block.furniture = block.furniture or not around.issuperset(block.marks)
         return self.blocks
 
 
+def _around_article(blocks: list[Block]) -> frozenset[int]:
+    """Elements that are named like furniture but hold the page's article.
+
+    The article is the longest of those inside the fewest such elements. A
+    page with more text outside of them all has its main text there.
+    """
+    sizes: dict[Article | None, int] = {}
+    for b in blocks:
+        if not b.furniture and b.marks == (b.article.marks if b.article else ()):
+            sizes[b.article] = sizes.get(b.article, 0) + b.words - b.linked
+    outside = sizes.pop(None, 0)
+    found = min(((len(a.marks), -n, a.number, a.marks) for a, n in sizes.items() if n), default=(0, 0, 0, ()))
+    return frozenset(found[3] if -found[1] > outside else ())
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with character references decoded and white space made single."""
     return _Reader().read(page)

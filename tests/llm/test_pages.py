@@ -6,6 +6,7 @@ import io
 import zipfile
 
 import pyarrow as pa
+import pytest
 
 from tallyframe.llm import archives, html, urls
 
@@ -27,6 +28,25 @@ def test_unmarked_page():
     assert html.main_text(page, html.block_tree()) == "The title\n" + ("word " * 60).strip()
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="post has-sidebar search"><article>{}</article></body>',
+        '<html class="no-comments widget"><body id=search><main class="related"><article id="notice-12" class="notice">{}</article></main></body>',
+        '<div class="widget"><p>Menu</p><div id="search"><article>{}</article><div class="comments"><article><p>I like it</p></article></div></div></div>',
+        '<main><div class="social">  <article>{}</article></div></main>',
+        '<div class="has-sidebar related-content">{}</div>',
+        '<main>{}</main><section class="comments"><article><p>' + "I like it " * 90 + "</p></article></section>",
+        '<div>{}</div><div class="sidebar"><article><p>' + "another story " * 9 + "</p></article></div>",
+        '<article>{}<article class="comment"><p>I like it</p></article></article>',
+    ],
+)
+def test_wrappers_named_like_furniture_keep_their_article(page):
+    text = ("word " * 60).strip()
+    found = html.main_text(page.format(f"<p>{text}</p><p>{text}</p>"), html.block_tree())
+    assert found.replace("Menu\n", "") == f"{text}\n{text}"
+
+
 def test_tree_learns_its_table():
     tree = html.block_tree()
     assert all(html.answer(tree, row[:-1]) == row[-1] for row in html.LABELLED_BLOCKS)
