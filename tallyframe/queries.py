@@ -295,7 +295,7 @@ def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> Da
 
 
 def rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted stars for pairs the model has not seen, next to their actual stars."""
+    """Predicted stars of every user for those of the 100 most often rated movies that they haven't rated."""
     return recommend.rating_prediction(_t(spark, tables_dir, "rating_lines"))
 
 
