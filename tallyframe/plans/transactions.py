@@ -390,6 +390,21 @@ def sales_restatements(txn_lines: DataFrame) -> DataFrame:
     return totals.select("src_file", "txn_date", "city", F.lag("new_total").over(published).alias("old_total"), "new_total", "n_txn")
 
 
+def publish_sales(txn_lines: DataFrame, folder: str) -> DataFrame:
+    """The rows of :func:`sales_restatements`, with two tables written as Parquet to the new folder ``folder``.
+
+    ``totals`` has the published total and ``n_txn`` of every day and city
+    after the last file; ``restatements`` has the rows that change a total or
+    count published before.
+    """
+    rows = saved(sales_restatements(txn_lines))
+    files = txn_lines.groupBy("src_file").agg(F.min("line_id").alias("arrival"))
+    latest = [F.max_by(c, "arrival").alias(name) for c, name in (("new_total", "total"), ("n_txn", "n_txn"))]
+    rows.join(files, "src_file").groupBy("txn_date", "city").agg(*latest).write.parquet(f"{folder}/totals")
+    rows.where("old_total is not null").write.parquet(f"{folder}/restatements")
+    return rows
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CREDIT = ascii_lower_sql("f[7]") + " = 'credit'"

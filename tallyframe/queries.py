@@ -397,8 +397,9 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily sales per city as every arriving file first publishes or restates them."""
-    return transactions.sales_restatements(_t(spark, tables_dir, "txn_lines"))
+    """Daily sales per city as every arriving file first publishes or restates them; totals and restatements go to a folder of their own."""
+    folder = f"{shared_folder(spark)}/published-sales/{uuid.uuid4().hex}"
+    return transactions.publish_sales(_t(spark, tables_dir, "txn_lines"), folder)
 
 
 def log_error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyframe import queries
 from tallyframe.plans import logs, recommend, transactions
 from tallyframe.plans.parsing import parse_transactions_full
 from tallyframe.sources.lines import read_table
+from tallyframe.storage import shared_folder
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -61,6 +62,29 @@ def test_corrections_move_sales_between_days_and_arrive_out_of_order(spark):
     assert got == want and any(r[5] == 0 for r in got)
 
 
+def test_totals_and_restatements_are_written(spark, tables, scratch):
+    lines = read_table(spark, tables, "txn_lines")
+    rows = {tuple(r) for r in transactions.publish_sales(lines, f"{scratch}/sales").collect()}
+    restatements = spark.read.parquet(f"{scratch}/sales/restatements").collect()
+    assert len(restatements) == len(set(restatements))
+    assert {tuple(r) for r in restatements} == {r for r in rows if r[3] is not None}
+    current = defaultdict(lambda: (0, 0))
+    for r in transactions.current_transactions(lines).collect():
+        total, n = current[r.txn_date, r.city]
+        current[r.txn_date, r.city] = (total + r.amount, n + 1)
+    totals = spark.read.parquet(f"{scratch}/sales/totals").collect()
+    assert len(totals) == len({r[1:3] for r in rows})
+    assert {(r.txn_date, r.city): (r.total, r.n_txn) for r in totals if r.n_txn} == current
+
+
+def test_query_writes_both_sales_tables(spark, tables):
+    folder = os.path.join(shared_folder(spark), "published-sales")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    queries.sales_restatements(spark, tables)
+    (new,) = set(os.listdir(folder)) - before
+    assert set(os.listdir(os.path.join(folder, new))) == {"totals", "restatements"}
+
+
 def test_effective_settings_match_loading_records_one_by_one(spark, tables):
     held = {}
     records = [r for r in queries.xml_property_records(spark, tables).collect() if r.name]
