@@ -35,13 +35,13 @@ def read_line_stream(spark: SparkSession, landing_dir: str, schema: str, files_p
 
     A file may arrive with any modification time: none is skipped for being
     older than others. For that the checkpoint remembers the names of all
-    files of the last ten years.
+    files of the last hundred years, which reaches back before time 0 (1970).
     """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
         .select(*[f.strip().split(" ")[0] for f in schema.split(",")])
     )

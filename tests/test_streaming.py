@@ -55,6 +55,18 @@ def test_token_counts_survive_restart_without_double_counting(spark, scratch):
     assert final == {"a": 3, "b": 2, "": 1, "c": 1}
 
 
+def test_file_without_a_modification_time_is_read_after_newer_ones(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    nxt = land(spark, landing, [["a"]])
+    jobs.token_frequencies_stream(spark, landing, out, ck)
+    land(spark, landing, [["b"]], start_id=nxt, first_file=1)
+    folder = os.path.join(landing, "file=001")
+    for name in os.listdir(folder):
+        os.utime(os.path.join(folder, name), (0, 0))
+    jobs.token_frequencies_stream(spark, landing, out, ck)
+    assert {r["token"]: r["n"] for r in jobs.token_frequencies_result(spark, out).collect()} == {"a": 1, "b": 1}
+
+
 def test_credit_totals_stream_sets_rejects_aside(spark, scratch):
     landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
     files = [["1,01-01-2024,7,10,P,Oslo,credit", "2,01-01-2024,7,x,P,Oslo,credit"], ["3,01-01-2024,7,5,P,Oslo,CREDIT", "4,5"]]
