@@ -2,63 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "item string, c long, is_total boolean"
-
-
-def _misra_gries(column: str, k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Each Arrow batch is counted with ``value_counts`` and merged into the
-    running summary; when more than ``k`` counters exist, the (k+1)-th largest
-    count is subtracted from all and non-positive ones are dropped. An item's
-    count is then underestimated by at most ``rows / (k + 1)``. The
-    partition's row count is emitted as one extra row.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            counts = values.value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"item": summary.index.astype(object), "c": summary.values.astype("int64"), "is_total": False})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "c": [total], "is_total": [True]})], ignore_index=True)
-
-    return summarize
+from tallyframe.storage import saved
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 1000) -> DataFrame:
     """Items that make up at least ``share`` of all rows, with exact counts ``n``.
 
-    Pass 1 builds a Misra-Gries summary per task (memory bounded by ``k``) and
-    merges them by item. Every item with ``n >= share * N`` keeps a merged
-    count of at least ``n - N / (k + 1)``, so the candidates above
-    ``(share - 1/(k+1)) * N`` include all of them; there are at most
-    ``1 / (share - 1/(k+1))`` candidates, which makes the broadcast in pass 2
-    size-bounded. Pass 2 counts the candidates exactly and keeps those at or
-    above the share.
+    Pass 1 finds candidates with Spark's ``approx_top_k``, which tracks at
+    least ``k`` items and no fewer than ``6 / share``. Its counts are then off
+    by less than half of ``share`` of the rows, so all items sought are among
+    its top ``2 / share``. Pass 2 counts these exactly and keeps those at or
+    above the share. Nulls count as rows, not as items.
     """
     if not 0 < share < 1:
         raise ValueError("share must be between 0 and 1")
     if 1.0 / (k + 1) >= share:
         raise ValueError("k must exceed 1/share - 1 for the sketch to separate heavy items")
     items = df.select(F.col(column).alias("item"))
-    summaries = items.mapInPandas(_misra_gries("item", k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("c").alias("c")).checkpoint(eager=True)
-    total = merged.where("is_total").agg(F.sum("c")).collect()[0][0] or 0
-    floor = (share - 1.0 / (k + 1)) * total
-    candidates = merged.where(~F.col("is_total") & (F.col("c") >= floor)).select("item")
+    tracked = max(k, math.ceil(6 / share))
+    top = F.expr(f"approx_top_k(item, {math.ceil(2 / share)}, {tracked}) FILTER (WHERE item IS NOT NULL)")
+    found = saved(items.agg(F.count(F.lit(1)).alias("total"), top.alias("top")))
+    total = found.first()["total"]
+    candidates = found.select(F.explode("top.item").alias("item"))
     exact = items.join(F.broadcast(candidates), "item", "left_semi").groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     return exact.where(F.col("n") >= share * total).select(F.col("item").alias(column), "n")

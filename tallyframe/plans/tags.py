@@ -42,10 +42,9 @@ def top_tokens(tag_lines: DataFrame, k: int = 100) -> DataFrame:
 def approx_heavy_tags(tag_lines: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame:
     """Tokens holding at least ``share`` of all occurrences, found with bounded memory.
 
-    Each task keeps a Misra-Gries summary of at most ``k`` counters (see
-    :func:`tallyframe.operators.sketches.heavy_hitters`); summaries merge by
-    key, and the candidates are then counted exactly with a broadcast
-    semi-join of at most ``k`` keys.
+    A sketch that tracks about ``k`` tokens finds the candidates (see
+    :func:`tallyframe.operators.sketches.heavy_hitters`), which are then
+    counted exactly with a broadcast semi-join.
     """
     from tallyframe.operators.sketches import heavy_hitters
 

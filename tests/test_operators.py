@@ -92,6 +92,12 @@ def test_heavy_hitters_match_exact_counts(spark):
     assert got == {"hot": 4000, "warm": 300}
 
 
+def test_heavy_hitters_of_numbers_nulls_and_no_rows(spark):
+    df = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, if(id % 3 = 1, null, id)) AS item")
+    assert heavy_hitters(df, "item", share=0.01, k=200).collect() == [(7, 10_000)]
+    assert heavy_hitters(df.where("false"), "item", share=0.01).collect() == []
+
+
 def test_integer_and_digit_checks_match_their_rules(spark):
     from tallyframe.functions.fields import is_digits, is_int32
 
