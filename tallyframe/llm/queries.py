@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import archives, decontamination, html, language_model, near_duplicates, quality, sharding, substrings, tokens, urls
+from tallyframe.llm import archives, decontamination, html, language_model, lexical_search, near_duplicates, quality, secrets, sharding, substrings, tokens, urls
 from tallyframe.storage import shared_folder
 
 
@@ -111,3 +111,21 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scored = language_model.scored(documents, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lexical_search.best_documents(documents, _table(spark, tables_dir, "benchmark"), top=10)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, where they stand, and what learned formats add."""
+    found = secrets.found_secrets(_table(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS[:3]]
+    patterns = F.filter("spans", lambda s: s["kind"] != "format")
+    return found.select("doc_id", *counts, F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
