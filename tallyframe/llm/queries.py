@@ -41,7 +41,7 @@ def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return tokens.decoded(tokens.encoded(documents).drop("text")).select(
+    return tokens.encoded_and_decoded(documents).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -5,7 +5,8 @@ is a certain cut: no merge can cross it. Where such a pair is a character
 followed by white space, the tokenizer's own splitting begins anew there too.
 So texts are cut at these places, every distinct fragment is encoded once,
 and the ids are put together again. Most fragments are single words, which
-recur, so a bounded memory of encoded fragments answers most of them.
+recur, so a bounded memory of encoded fragments answers most of them. It lasts
+as long as the task that fills it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyframe.llm.text_arrays import Texts, texts_of
 
-REMEMBERED = 800_000
+#: Encoded fragments are remembered until they and their ids take so many bytes, Python's own needs for each included.
+REMEMBERED_BYTES = 64 << 20
 _LONGEST_REMEMBERED = 64
+_BYTES_EACH = 200
 
 
 def default_tokenizer() -> str:
@@ -64,6 +66,7 @@ class FragmentCodec:
             joined[codes[:-1], codes[1:]] = True
         self.certain = self._certain_cuts(joined, settings).ravel()
         self.known: dict[bytes, bytes] = {}
+        self.known_bytes = 0
 
     @staticmethod
     def _certain_cuts(joined: np.ndarray, settings: dict) -> np.ndarray:
@@ -103,8 +106,8 @@ class FragmentCodec:
     def encode(self, texts: Texts) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
         fragments, first = self._fragments(texts)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.known_bytes = {}, 0
         ids = list(map(self.known.get, fragments))
         missing = [i for i, found in enumerate(ids) if found is None]
         new = dict.fromkeys([fragments[i] for i in missing], b"")
@@ -115,7 +118,9 @@ class FragmentCodec:
             new.update((f, np.array(e.ids, "<u4").tobytes()) for f, e in zip(some, found, strict=True))
         for i in missing:
             ids[i] = new[fragments[i]]
-        self.known.update((f, found) for f, found in new.items() if len(f) <= _LONGEST_REMEMBERED)
+        short = {f: found for f, found in new.items() if len(f) <= _LONGEST_REMEMBERED}
+        self.known |= short
+        self.known_bytes += sum(len(f) + len(found) + _BYTES_EACH for f, found in short.items())
         return [b"".join(ids[a:b]) for a, b in zip(first, first[1:], strict=False)]
 
     def decode(self, ids: bytes) -> str:
@@ -124,28 +129,37 @@ class FragmentCodec:
         return b"".join([pieces[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> FragmentCodec:
-    """One codec for each worker process, so encoded fragments stay known between batches."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return FragmentCodec(definition)
-
-
 def _definition(tokenizer_file: str | None) -> str:
     with open(tokenizer_file or default_tokenizer(), encoding="utf-8") as file:
         return file.read()
 
 
-def _with(rows: DataFrame, source: str, target: StructField, convert: Callable[[pa.Array], list]) -> DataFrame:
-    """``rows`` with a column that ``convert`` makes from ``source``."""
-    rows = rows.drop(target.name)
-    schema = StructType([*rows.schema, target])
-    kind = pa.binary() if target.dataType == BinaryType() else pa.string()
+def _encode(codec: FragmentCodec, texts: pa.Array) -> pa.Array:
+    return pa.array([ids for part in texts_of(texts) for ids in codec.encode(part)], pa.binary())
+
+
+def _decode(codec: FragmentCodec, token_ids: pa.Array) -> pa.Array:
+    return pa.array([codec.decode(ids.as_py() or b"") for ids in token_ids], pa.string())
+
+
+def _with(rows: DataFrame, tokenizer_file: str | None, steps: list[tuple[str, str, Callable[[FragmentCodec, pa.Array], pa.Array]]]) -> DataFrame:
+    """``rows`` with a column for each step, made by its function from another column.
+
+    All steps of a task share one codec, which goes when the task ends.
+    """
+    definition = _definition(tokenizer_file)
+    rows = rows.drop(*(target for _, target, _ in steps))
+    kinds = {"token_ids": BinaryType(), "decoded_text": StringType()}
+    schema = StructType([*rows.schema, *(StructField(target, kinds[target]) for _, target, _ in steps)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        codec = FragmentCodec(definition)
         for batch in batches:
-            made = pa.array(convert(batch.column(source)), kind)
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], names=schema.names)
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            for source, target, convert in steps:
+                columns[target] = convert(codec, columns[source])
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=schema.names)
 
     return rows.mapInArrow(run, schema)
 
@@ -157,19 +171,14 @@ def encoded(documents: DataFrame, tokenizer_file: str | None = None) -> DataFram
     or padding. Null reads as the empty text, whose ids are empty. A
     ``token_ids`` column of the input is replaced.
     """
-    definition = _definition(tokenizer_file)
-
-    def encode(column: pa.Array) -> list[bytes]:
-        return [ids for texts in texts_of(column) for ids in _codec(definition).encode(texts)]
-
-    return _with(documents, "text", StructField("token_ids", BinaryType()), encode)
+    return _with(documents, tokenizer_file, [("text", "token_ids", _encode)])
 
 
 def decoded(rows: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``rows`` with ``decoded_text``, the text that ``token_ids`` stand for; null gives the empty text."""
-    definition = _definition(tokenizer_file)
+    return _with(rows, tokenizer_file, [("token_ids", "decoded_text", _decode)])
 
-    def decode(column: pa.Array) -> list[str]:
-        return [_codec(definition).decode(ids.as_py() or b"") for ids in column]
 
-    return _with(rows, "token_ids", StructField("decoded_text", StringType()), decode)
+def encoded_and_decoded(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """``documents`` with ``token_ids`` and ``decoded_text``, as :func:`encoded` and :func:`decoded` make them, in one step."""
+    return _with(documents, tokenizer_file, [("text", "token_ids", _encode), ("token_ids", "decoded_text", _decode)])
