@@ -2,9 +2,10 @@
 
 A text's shingles are sorted so that those of widespread text come last. Two
 sets can only reach the wanted Jaccard similarity if they share a shingle
-among the first few (the prefix), have similar sizes, and first meet early
-enough in both; so documents are joined on their prefixes and only pairs that
-pass these tests are compared in full, each once.
+among the first few (the prefix), have similar sizes, first meet early enough
+in both, and have similar numbers of shingles in every range of hashes; so
+documents are joined on their prefixes, and only the texts of pairs that pass
+these tests are moved and compared in full, each pair once.
 
 Groups of copies don't become pairs of copies. Equal sets are one node. Each
 node is first compared with one other only, with which it shares most of its
@@ -29,6 +30,8 @@ GRAM = 5
 SIMILARITY = 0.8
 #: Shingles are counted in this many groups by hash, to know which are widespread.
 COUNTERS = 1 << 19
+#: Into so many ranges of hashes, 2 to this power, each set is divided to see how much two can have in common.
+RANGE_BITS = 6
 
 _WORDS = Splitter(SPACES, fold_case=True)
 
@@ -81,36 +84,38 @@ def _needed(share: Fraction, size: int) -> int:
 
 
 def _prefixes(documents: DataFrame, gram: int, similarity: Fraction) -> DataFrame:
-    """Each document's set: its id as a ``node`` (equal sets are one), its size and its first shingles, rarest first.
+    """Each document's set: its id as a ``node`` (equal sets are one), its size, its first shingles, rarest first, and the sizes of its ranges.
 
-    Of equal sets in a batch only the first has its shingles listed.
+    Of equal sets in a batch only the first has its shingles and ranges listed.
     """
     context = documents.sparkSession.sparkContext
     spread = context.broadcast(_spread(documents, gram))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, prefixes, known = [], [], [], set()
+            nodes, sizes, prefixes, ranges, known = [], [], [], [], set()
             for hashes in _sets(batch.column("text"), gram):
                 size = len(hashes)
                 node = int(mix(np.array([hashes.sum(dtype=np.uint64) + np.uint64(size)]))[0].view(np.int64)) if size else None
-                first = np.zeros(0, np.uint64)
+                first, spread_out = np.zeros(0, np.uint64), None
                 if size and node not in known:
                     order = np.sort(spread.value[_counter(hashes)] << np.uint64(56) | hashes >> np.uint64(8))
                     first = order[: size - _needed(similarity, size) + 1]
+                    spread_out = np.bincount((hashes >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS).tolist()
                     known.add(node)
                 nodes.append(node)
                 sizes.append(size)
                 prefixes.append(first)
+                ranges.append(spread_out)
             ends = np.cumsum([0, *map(len, prefixes)])
             listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), signed(np.concatenate([np.zeros(0, np.uint64), *prefixes])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), listed],
-                names=["doc_id", "text_key", "node", "n_shingles", "prefix"],
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), listed, pa.array(ranges, pa.list_(pa.int32()))],
+                names=["doc_id", "text_key", "node", "n_shingles", "prefix", "ranges"],
             )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, text_key long, node long, n_shingles long, prefix array<long>"
+    schema = f"doc_id {id_type}, text_key long, node long, n_shingles long, prefix array<long>, ranges array<int>"
     return documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key")).mapInArrow(run, schema)
 
 
@@ -122,18 +127,18 @@ def _possible(similarity: Fraction, size: Column, place: Column, other_size: Col
     return alike & (common * (top + bottom) >= (size + other_size) * top)
 
 
-def similar(one: np.ndarray, other: np.ndarray, similarity: Fraction) -> bool:
-    """Exact test of two sorted sets; first an upper bound from how many hashes each has in 16 ranges."""
-    need = _needed(similarity / (1 + similarity), len(one) + len(other))
-    ranges = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=16) for s in (one, other)]
-    if np.minimum(*ranges).sum() < need:
-        return False
-    return len(np.intersect1d(one, other, assume_unique=True)) >= need
+def _alike(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Those of ``pairs`` (node, hub) that can still be similar enough when each range has as much in common as its sizes allow."""
+    top, bottom = similarity.numerator, similarity.denominator
+    ranges = saved(sets.where("ranges is not null").groupBy("node").agg(F.any_value("n_shingles").alias("size"), F.any_value("ranges").alias("ranges")))
+    both = pairs.join(ranges, "node").join(ranges.select(*(F.col(c).alias(f"hub_{c}" if c != "node" else "hub") for c in ranges.columns)), "hub")
+    common = F.aggregate(F.zip_with("ranges", "hub_ranges", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+    return both.where(common.cast("long") * (top + bottom) >= (F.col("size") + F.col("hub_size")) * top).select("node", "hub")
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame, gram: int, similarity: Fraction) -> DataFrame:
     """Those of ``pairs`` (node, hub) whose whole texts are similar enough."""
-    pairs = saved(pairs)
+    pairs = saved(_alike(pairs, sets, similarity))
     wanted = pairs.select("node").union(pairs.select(F.col("hub").alias("node"))).distinct()
     # Copies are combined before they are dealt by node, so a large group is a few rows.
     holders = saved(sets.groupBy("node").agg(F.min("text_key").alias("text_key")).join(wanted, "node"))
@@ -148,7 +153,8 @@ def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame, gram: int,
             for i, own in enumerate(_sets(batch.column("text"), gram)):
                 if hubs[i] != hub:
                     hub, hub_set = hubs[i], next(_sets(batch.column("hub_text").slice(i, 1), gram))
-                kept.append(similar(own, hub_set, similarity))
+                need = _needed(similarity / (1 + similarity), len(own) + len(hub_set))
+                kept.append(len(np.intersect1d(own, hub_set, assume_unique=True)) >= need)
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("hub")], names=["node", "hub"]).filter(pa.array(kept, pa.bool_()))
 
     both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
@@ -184,11 +190,11 @@ def _grouped(documents: DataFrame, gram: int, similarity: float) -> DataFrame:
     shared = saved(candidates.join(met, "shingle"))
     first = shared.where((F.col("node") != F.col("hub")) & _possible(share, *map(F.col, ("size", "place", "hub_size", "hub_place"))))
     # The hub that a node shares most of its first shingles with is most likely its near duplicate.
-    met_often = first.groupBy("node", "hub").count().groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    met_often = saved(first.groupBy("node", "hub").count().groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
     links = _linked(met_often, documents, sets, gram, share)
     groups = _groups(links)
 
-    # Only pairs between different groups can still matter.
+    # Only pairs between different groups that haven't been compared yet can still matter.
     placed = saved(shared.join(groups, "node", "left").select("shingle", "node", "size", "place", F.coalesce("component", "node").alias("component")))
     mixed = saved(placed.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("shingle"))
     open_ones = saved(placed.join(mixed, "shingle").distinct())
@@ -203,6 +209,7 @@ def _grouped(documents: DataFrame, gram: int, similarity: float) -> DataFrame:
         )
         .select(F.col("other.node").alias("node"), F.col("one.node").alias("hub"))
         .distinct()
+        .join(met_often.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")), ["node", "hub"], "left_anti")
     )
     more = _linked(rest, documents, sets, gram, share)
     if not more.isEmpty():
