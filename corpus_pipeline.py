@@ -38,7 +38,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document instead of its text, and whether they decode to exactly that text."""
-    coded = tokens.decoded(tokens.encoded(docs))
+    coded = tokens.encoded_and_decoded(docs)
     return coded.select(
         *[c for c in docs.columns if c != "text"],
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
