@@ -44,6 +44,17 @@ def with_positions(df: DataFrame, order: Sequence[str | Column], name: str = "po
     )
 
 
+def piece_starts(pieces: DataFrame) -> DataFrame:
+    """How many lines of a file stand before each of its pieces.
+
+    ``pieces`` has one row per ``path`` and ``piece`` with its number of lines
+    ``n``; the result adds ``before``. A window sees the pieces of one file,
+    each of which is a whole task's share of reading.
+    """
+    earlier = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    return pieces.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based rank.
 

@@ -19,7 +19,7 @@ from tallyframe.plans.parsing import (
     parse_transactions_full,
     parse_users_full,
 )
-from tallyframe.plans.sql_parts import MOVIE_CURRENT, TXN_CURRENT, USER_CURRENT
+from tallyframe.plans.sql_parts import MOVIE_CURRENT, TXN_CURRENT, TXN_PARSED, USER_CURRENT
 
 TXN_FIELDS = ["txn_date", "cust_id", "amount", "product", "city", "pay_type", "line_id"]
 TXN_STATE_COLUMNS = ["txn_id", *TXN_FIELDS, "n_versions"]
@@ -27,17 +27,6 @@ USER_STATE_COLUMNS = ["cust_id", "email", "name", "line_id", "n_versions"]
 MOVIE_STATE_COLUMNS = ["movie_id", "title", "genres", "line_id", "n_versions"]
 
 
-def merge_state(state: DataFrame, changes: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """Merge already-reduced ``changes`` into ``state`` (both one row per key).
-
-    The newer row wins by ``line_id`` and version counts add up.
-    """
-    both = state.select(key, *fields, "n_versions").unionByName(changes.select(key, *fields, "n_versions"))
-    return both.groupBy(key).agg(
-        F.max_by(F.struct(*fields), F.col("line_id")).alias("_s"), F.sum("n_versions").alias("n_versions")
-    ).select(key, *[F.col(f"_s.{f}").alias(f) for f in fields], "n_versions")
-
-
 def transaction_rows(txn_lines: DataFrame) -> DataFrame:
     """Rows that may change the transaction table: the 'ok' lines."""
     return ok_rows(parse_transactions_full(txn_lines))
@@ -89,3 +78,11 @@ def current_movies(movie_lines: DataFrame) -> DataFrame:
 TRANSACTION_UPSERT_SQL = f"WITH {TXN_CURRENT} SELECT * FROM txn_cur"
 USER_DIRECTORY_UPSERT_SQL = f"WITH {USER_CURRENT} SELECT * FROM user_cur"
 MOVIE_CATALOG_UPSERT_SQL = f"WITH {MOVIE_CURRENT} SELECT * FROM movie_cur"
+UPSERT_MERGE_RUNS_SQL = f"""
+WITH {TXN_PARSED},
+runs AS (SELECT src_file, min(run_no) AS run_no FROM merge_plan GROUP BY src_file),
+merged AS (SELECT txn_p.*, run_no FROM txn_p JOIN runs USING (src_file) WHERE status = 'ok')
+SELECT txn_id, txn_date, cust_id, amount, product, city, pay_type, line_id,
+       count(*) OVER (PARTITION BY txn_id) AS n_versions, min(run_no) OVER (PARTITION BY txn_id) AS first_run, run_no AS last_run
+FROM merged QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY line_id DESC) = 1
+"""

@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import ascii_lower
+from tallyframe.functions.fields import ascii_lower, field, with_fields
 from tallyframe.operators.graph import connected_components, with_component_sizes
+from tallyframe.operators.order import piece_starts
+from tallyframe.plans.parsing import USER_SEP
 from tallyframe.plans.upserts import current_users, usable_user_rows
 from tallyframe.plans.sql_parts import USER_CURRENT, USER_PARSED
 from tallyframe.plans.sql_parts import ascii_lower as ascii_lower_sql
+from tallyframe.storage import saved
 
 
 def shared_email_groups(user_lines: DataFrame) -> DataFrame:
@@ -41,6 +44,41 @@ def customer_email_clusters(user_lines: DataFrame) -> DataFrame:
     )
 
 
+def directory_from_placed_lines(lines: DataFrame) -> DataFrame:
+    """The current directory from text files: each customer's last usable line, and where it stands.
+
+    ``lines`` come from :func:`tallyframe.sources.lines.read_placed_lines`.
+    Files count in the byte order of ``src_file``, lines by their position.
+    ``line_no`` counts every line of the file from 1, empty ones included.
+
+    One pass finds both the last line of each customer and the number of lines
+    in each piece of a file, so no line is sorted, stored or read again, and
+    both always see the same pieces, however Spark cuts the files. Only one row
+    per customer and piece is left to be joined.
+    """
+    split = with_fields(lines, USER_SEP, ("src_file", "path", "piece", "place"))
+    f = F.col("_f")
+    where = [F.col(c) for c in ("src_file", "path", "piece", "place")]
+    parsed = split.select(
+        "path",
+        "piece",
+        "place",
+        F.when(F.col("_n") >= 3, field(f, 1)).alias("cust_id"),
+        F.struct(*where, field(f, 2).alias("email"), field(f, 3).alias("name")).alias("entry"),
+    )
+    by_customer, by_piece = [F.col("cust_id")], [F.col("path"), F.col("piece")]
+    both = saved(
+        parsed.groupingSets([by_customer, by_piece], *by_customer, *by_piece).agg(
+            F.max("entry").alias("last"), F.count(F.lit(1)).alias("n"), F.min("place").alias("first")
+        )
+    )
+    starts = piece_starts(both.where("path is not null").select("path", "piece", "n", "first"))
+    last = both.where("cust_id is not null").select("cust_id", "last.*")
+    return last.join(starts, ["path", "piece"]).select(
+        "cust_id", "email", "name", "src_file", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SHARED_EMAIL_GROUPS_SQL = f"""

@@ -61,6 +61,26 @@ def read_text_lines(
     return ordered.select("line_id", "src_file", "line")
 
 
+def read_placed_lines(spark: SparkSession, paths: str | Iterable[str], file_column: str | None = None) -> DataFrame:
+    """Lines of text files with where they stand, read in pieces and without a shuffle.
+
+    Large files are cut into pieces for parallel reading. ``path`` and
+    ``piece`` name the piece a line starts in, and ``place`` grows with its
+    position there; :func:`tallyframe.operators.order.piece_starts` turns
+    these into line numbers. ``src_file`` is the file's path or, with
+    ``file_column``, the value that a ``<file_column>=<value>`` folder above
+    the file gives. LF, CRLF and a lone CR each end a line.
+    """
+    schema = "value STRING" + (f", {file_column} STRING" if file_column else "")
+    return spark.read.schema(schema).text(split_path_list(paths)).select(
+        F.col(file_column or "_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_tagged_records(
     spark: SparkSession, paths: str | Iterable[str], start_tag: str = "<property>", end_tag: str = "</property>"
 ) -> DataFrame:
