@@ -15,8 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans import logs, movies, parsing, recommend, settings, staff, tags, transactions, upserts, users
+from tallyframe.plans.merge_runs import TransactionTable
 from tallyframe.sources.lines import read_table
-from tallyframe.storage import shared_folder
+from tallyframe.storage import saved, shared_folder
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -396,6 +397,13 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transactions.customer_retention(_t(spark, tables_dir, "txn_lines"))
 
 
+def upsert_merge_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transaction table after merging the planned runs of files one by one; it is stored in a folder of its own."""
+    table = TransactionTable(spark, f"{shared_folder(spark)}/merged-transactions/{uuid.uuid4().hex}")
+    table.merge_planned(_t(spark, tables_dir, "txn_lines"), _t(spark, tables_dir, "merge_plan"))
+    return table.current()
+
+
 def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales per city as every arriving file first publishes or restates them; totals and restatements go to a folder of their own."""
     folder = f"{shared_folder(spark)}/published-sales/{uuid.uuid4().hex}"
@@ -421,3 +429,13 @@ def related_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stars that club members are expected to give to movies they rate later, next to those they gave."""
     return recommend.rating_forecast(_t(spark, tables_dir, "club_rating_lines"))
+
+
+def movie_recommendations_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits of ten recommended and of the ten most popular movies among those each club member rates later.
+
+    The hit rates of both lists are written as a JSON line to a folder of their own.
+    """
+    hits = saved(recommend.recommendation_hits(_t(spark, tables_dir, "club_rating_lines")))
+    recommend.hit_rates(hits).coalesce(1).write.json(f"{shared_folder(spark)}/recommendation-hit-rates/{uuid.uuid4().hex}")
+    return hits
