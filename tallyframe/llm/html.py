@@ -88,6 +88,10 @@ _FURNITURE_NAMES = frozenset(
     "navbar-nav newsletter-signup page-footer post-navigation related-articles related-posts search-form share-buttons side-bar "
     "sidebar-left sidebar-right site-footer site-navigation social-links social-share widget-area".split()
 )
+#: Names of reader comments whatever else they say, like ``user-comments``, but not those that tell a state, like ``comments-open``.
+_COMMENT_NAME = re.compile(
+    r"(?!(?:.*[-_])?(?:has|no|with|without|open|closed|enabled|disabled|allowed|status)(?:[-_]|\Z))(?:.*[-_])?comments?(?:[-_]|\Z)"
+)
 _MAIN_NAMES = frozenset(("main", "main-content", "main_content", "maincontent"))
 
 
@@ -151,7 +155,7 @@ class _Reader:
         # An article inside another is a comment or the like, so its names count.
         inner = bool(self.open and self.open[-1][4] and self.open[-1][4].tag == "article")
         whole = tag in ("html", "body", "main") or (tag == "article" and not inner)
-        marked = not whole and not named.isdisjoint(_FURNITURE_NAMES)
+        marked = not whole and (not named.isdisjoint(_FURNITURE_NAMES) or any("comment" in name and _COMMENT_NAME.match(name) for name in named))
         if tag in _INLINE and (tag in _EMPTY or not marked):
             return
         self.end_block()

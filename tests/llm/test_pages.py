@@ -47,6 +47,21 @@ def test_wrappers_named_like_furniture_keep_their_article(page):
     assert found.replace("Menu\n", "") == f"{text}\n{text}"
 
 
+@pytest.mark.parametrize("name", ["comment-section", "user-comments", "article__comments", "comment_thread wide", "comments"])
+def test_reader_comments_are_left_out(name):
+    story, said = "The river rose again last night and the old bridge was closed. " * 4, "I like what this article says about the bridge. " * 6
+    # Made-up page text.
+    comments = f'<div class="{name}"><p>{said}</p></div>'
+    for page in (f"<article><p>{story}</p></article>{comments}", f"<article><p>{story}</p>{comments}</article>"):
+        assert html.main_text(page, html.block_tree()) == story.strip()
+
+
+@pytest.mark.parametrize("name", ["post comments-open", "has-comments", "comment-status-closed", "commentary"])
+def test_names_that_only_mention_comments_keep_the_text(name):
+    story = "The river rose again last night and the old bridge was closed. " * 4
+    assert html.main_text(f'<div class="{name}"><p>{story}</p></div>', html.block_tree()) == story.strip()
+
+
 def test_tree_learns_its_table():
     tree = html.block_tree()
     assert all(html.answer(tree, row[:-1]) == row[-1] for row in html.LABELLED_BLOCKS)
