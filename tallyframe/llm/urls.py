@@ -134,7 +134,8 @@ def judged_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     )
     distinct = saved(
         ruled.groupBy("symbols")
-        .agg(F.first("verdict", ignorenulls=True).alias("known"))
+        # URLs that look alike here but are ruled both ways teach nothing.
+        .agg(F.when(F.min("verdict") == F.max("verdict"), F.min("verdict")).alias("known"))
         .withColumn("learn", F.col("known").isNotNull() & (F.pmod(F.crc32("symbols"), F.lit(HELD_OUT)) > 0))
     )
     counted = (

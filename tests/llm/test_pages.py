@@ -111,3 +111,15 @@ def test_url_rules_and_models(spark):
     assert got[303][:3] == ("", "", None)
     assert (got[304][3], got[305][3]) == ("block", "allow")
     assert len(got) == len(rows)
+
+
+def test_url_scores_do_not_depend_on_the_order_of_rows(spark):
+    rules = [urls.UrlRule("site.bad", "/", "block"), urls.UrlRule("site.bad", "/en/", "allow"), urls.UrlRule("fine", "/", "allow")]
+    # Each pair differs in the case of its path only, and so is ruled both ways.
+    rows = [(2 * i + j, f"http://site.bad/{path}/story{chr(97 + i)}") for i in range(20) for j, path in enumerate(("en", "EN"))]
+    rows += [(100 + i, f"http://site.bad/win{chr(97 + i)}") for i in range(20)] + [(200 + i, f"http://fine/book{chr(97 + i)}") for i in range(20)]
+    scores = []
+    for ordered in (rows, rows[::-1]):
+        judged = urls.judged_urls(spark.createDataFrame(ordered, "page_id long, url string").coalesce(1), rules)
+        scores.append({r["page_id"]: (r["verdict"], round(r["url_score"], 9)) for r in judged.collect()})
+    assert scores[0] == scores[1]
