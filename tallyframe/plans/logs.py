@@ -100,6 +100,11 @@ def multiline_log_records(log_lines: DataFrame, aside: str) -> DataFrame:
     """
     placed = saved(with_record_start(log_lines))
     placed.where("start is null").drop("start").write.parquet(aside)
+    return whole_records(placed)
+
+
+def whole_records(placed: DataFrame) -> DataFrame:
+    """One row per record from the lines that :func:`with_record_start` has placed."""
     records = placed.where("start is not null").groupBy("start", "src_file").agg(F.array_sort(F.collect_list(F.struct("line_id", "line"))).alias("lines"))
     head = F.col("lines")[0]["line"]
     return records.select(
@@ -113,6 +118,23 @@ def multiline_log_records(log_lines: DataFrame, aside: str) -> DataFrame:
     )
 
 
+def error_burst_records(log_lines: DataFrame, margin_minutes: int = 30) -> DataFrame:
+    """Records that a host wrote during its error bursts and up to ``margin_minutes`` before and after.
+
+    Every burst is looked up under each hour that its span touches, so records
+    and bursts meet by host and hour; a record near two bursts appears with both.
+    """
+    margin = F.make_dt_interval(mins=F.lit(margin_minutes))
+    one_hour = F.make_dt_interval(hours=F.lit(1))
+    around = -(-margin_minutes // 60)
+    bursts = log_error_bursts(log_lines).select(
+        "hour", "host", F.explode(F.transform(F.sequence(F.lit(-around), F.lit(around)), lambda i: F.col("hour") + one_hour * i)).alias("near_hour")
+    )
+    records = whole_records(with_record_start(log_lines).where("start is not null")).withColumn("near_hour", floor_to_hour("logged_at"))
+    in_span = (F.col("logged_at") >= F.col("hour") - margin) & (F.col("logged_at") < F.col("hour") + one_hour + margin)
+    return records.join(bursts, ["host", "near_hour"]).where(in_span).select("hour", "host", "line_id", "logged_at", "level", "text")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 LOG_LINE_LABELS_SQL = """
@@ -164,3 +186,9 @@ r AS (
 SELECT line_id, src_file, time AS logged_at, nullif(regexp_replace(level, '\\r$', ''), '') AS level, host, text, n_lines
 FROM r JOIN log_t USING (line_id)
 """
+
+ERROR_BURST_RECORDS_SQL = f"""
+WITH b AS ({LOG_ERROR_BURSTS_SQL}), r AS ({MULTILINE_LOG_RECORDS_SQL})
+SELECT b.hour, b.host, r.line_id, r.logged_at, r.level, r.text
+FROM b JOIN r ON r.host = b.host AND r.logged_at >= b.hour - INTERVAL 30 MINUTE AND r.logged_at < b.hour + INTERVAL 90 MINUTE
+"""

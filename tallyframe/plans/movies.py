@@ -9,15 +9,15 @@ before it joins the catalogue; the join then sees one row per movie.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import field, seconds_between, with_fields
+from tallyframe.functions.fields import field, floor_to_hour, ntz_micros, seconds_between, with_fields
 from tallyframe.operators.aggregates import count_having
 from tallyframe.operators.joins import lookup_join, without_match
 from tallyframe.operators.order import top_k, with_positions
 from tallyframe.operators.sets import union_tagged
-from tallyframe.plans.parsing import MOVIE_SEP, RATING_SEP, distinct_ratings, parse_ratings_full
+from tallyframe.plans.parsing import MOVIE_SEP, RATING_SEP, distinct_ratings, ok_rows, parse_ratings_full
 from tallyframe.plans.upserts import current_movies
 from tallyframe.sinks.text import as_text
 from tallyframe.plans.sql_parts import MOVIE_CURRENT, MOVIE_PARSED, RATING_PARSED
@@ -186,6 +186,29 @@ def late_rating_report(rating_lines: DataFrame, late_seconds: int = 3600) -> Dat
     )
 
 
+def ratings_against_public(club_lines: DataFrame, rating_lines: DataFrame) -> DataFrame:
+    """Each club rating with the number and mean of the public's earlier ratings of that movie.
+
+    Both kinds of ratings are put in order within each movie and hour, and one
+    row per hour carries the sums of all hours before. So the ratings of a
+    popular movie are spread over many tasks.
+    """
+    own = ok_rows(parse_ratings_full(club_lines)).select("line_id", "user_id", "movie_id", "stars", "rated_at")
+    public = distinct_ratings(parse_ratings_full(rating_lines)).select("movie_id", "rated_at", F.col("stars").alias("public"))
+    both = own.unionByName(public, allowMissingColumns=True).withColumn("hour", floor_to_hour("rated_at"))
+    n, total = F.count("public"), F.sum("public")
+    earlier_hours = Window.partitionBy("movie_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hourly = both.groupBy("movie_id", "hour").agg(n.alias("n"), total.alias("total"))
+    carried = hourly.select("movie_id", "hour", F.sum("n").over(earlier_hours).alias("n_before"), F.sum("total").over(earlier_hours).alias("total_before"))
+    earlier_seconds = Window.partitionBy("movie_id", "hour").orderBy(ntz_micros("rated_at")).rangeBetween(Window.unboundedPreceding, -1)
+    placed = both.select("*", n.over(earlier_seconds).alias("n_within"), total.over(earlier_seconds).alias("total_within"))
+    n_public = F.col("n_within") + F.coalesce("n_before", F.lit(0))
+    stars = F.coalesce("total_within", F.lit(0.0)) + F.coalesce("total_before", F.lit(0.0))
+    return placed.where("line_id is not null").join(carried, ["movie_id", "hour"]).select(
+        "line_id", "user_id", "movie_id", "stars", n_public.alias("n_public"), F.when(n_public > 0, stars / n_public).alias("public_mean")
+    )
+
+
 def ratings_per_user(rating_lines: DataFrame) -> DataFrame:
     """Per user: distinct ratings and their mean stars."""
     return rating_events(rating_lines).groupBy("user_id").agg(
@@ -294,6 +317,14 @@ SELECT day, count(*) AS n_lines, count(*) FILTER (WHERE delay > 3600) AS n_late,
 FROM d GROUP BY day
 """
 
+CLUB_RATINGS_VS_PUBLIC_SQL = f"""
+WITH {RATING_PARSED},
+club AS (WITH {RATING_PARSED.replace("FROM rating_lines", "FROM club_rating_lines")} SELECT * FROM rating_ok)
+SELECT c.line_id, c.user_id, c.movie_id, c.stars, count(p.line_id) AS n_public, avg(p.stars) AS public_mean
+FROM club c LEFT JOIN rating_d p ON p.movie_id = c.movie_id AND p.rated_at < c.rated_at
+GROUP BY c.line_id, c.user_id, c.movie_id, c.stars
+"""
+
 RATINGS_PER_USER_SQL = f"""
 WITH {RATING_PARSED}
 SELECT user_id, count(*) AS n_ratings, avg(stars) AS avg_stars FROM rating_d GROUP BY user_id

@@ -218,6 +218,22 @@ def monthly_product_sales(txn_lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_subtotals(txn_lines: DataFrame) -> DataFrame:
+    """Sales and customers by product, city and month, with all subtotals and the grand total.
+
+    A column that a row sums over is null. Sales are first added up per
+    customer, so the levels are built from far fewer rows than there are
+    transactions, and each level counts a customer once.
+    """
+    month = F.date_format("txn_date", "yyyy-MM").alias("month")
+    per_customer = current_transactions(txn_lines).groupBy("product", "city", month, "cust_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("bigint")).alias("amount")
+    )
+    return per_customer.cube("product", "city", "month").agg(
+        F.sum("n").alias("n_txn"), F.sum("amount").alias("total"), F.count_distinct("cust_id").alias("n_customers")
+    )
+
+
 def daily_city_credit_totals(txn_lines: DataFrame) -> DataFrame:
     """Per day and city over current credit-paid transactions: count and total."""
     cur = current_transactions(txn_lines).where(equals_ascii_ignore_case("pay_type", CREDIT))
@@ -468,6 +484,13 @@ SELECT strftime(txn_date, '%Y-%m') AS month, product, count(*) AS n_txn, sum(CAS
 FROM txn_cur GROUP BY 1, 2
 """
 
+SALES_SUBTOTALS_SQL = f"""
+WITH {TXN_CURRENT},
+m AS (SELECT product, city, strftime(txn_date, '%Y-%m') AS month, amount, cust_id FROM txn_cur)
+SELECT product, city, month, count(*) AS n_txn, CAST(sum(amount) AS BIGINT) AS total, count(DISTINCT cust_id) AS n_customers
+FROM m GROUP BY CUBE (product, city, month) HAVING count(*) > 0
+"""
+
 DAILY_CITY_CREDIT_TOTALS_SQL = f"""
 WITH {TXN_CURRENT}
 SELECT txn_date, city, count(*) AS n_txn, sum(CAST(amount AS BIGINT)) AS total

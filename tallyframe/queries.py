@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import logs, movies, parsing, recommend, settings, staff, tags, transactions, upserts, users
+from tallyframe.plans import logs, movies, parsing, recommend, sessions, settings, staff, tags, transactions, upserts, users
 from tallyframe.plans.merge_runs import TransactionTable
 from tallyframe.sources.lines import read_table
 from tallyframe.storage import saved, shared_folder
@@ -119,6 +119,11 @@ def monthly_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transactions.monthly_product_sales(_t(spark, tables_dir, "txn_lines"))
 
 
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and customers by product, city and month, with every subtotal and the grand total."""
+    return transactions.sales_subtotals(_t(spark, tables_dir, "txn_lines"))
+
+
 def daily_city_credit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and city over current credit-paid transactions: count and total."""
     return transactions.daily_city_credit_totals(_t(spark, tables_dir, "txn_lines"))
@@ -280,6 +285,16 @@ def late_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies.late_rating_report(_t(spark, tables_dir, "rating_lines"))
 
 
+def club_ratings_vs_public(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each club rating next to the public's mean stars for that movie until then."""
+    return movies.ratings_against_public(_t(spark, tables_dir, "club_rating_lines"), _t(spark, tables_dir, "rating_lines"))
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's events grouped into sessions that end after three hours without one."""
+    return sessions.user_sessions(_t(spark, tables_dir, "events"))
+
+
 def ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: distinct ratings and their mean stars."""
     return movies.ratings_per_user(_t(spark, tables_dir, "rating_lines"))
@@ -415,6 +430,11 @@ def log_error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.log_error_bursts(_t(spark, tables_dir, "gateway_log_lines"))
 
 
+def error_burst_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gateway log records around each burst of errors of their host, stack traces included."""
+    return logs.error_burst_records(_t(spark, tables_dir, "gateway_log_lines"))
+
+
 def multiline_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gateway log records put back together from their lines; lines of no record go to a folder of their own."""
     aside = f"{shared_folder(spark)}/lines-without-record/{uuid.uuid4().hex}"

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.fields import floor_to_hour, utc_instant, utc_wall
-from tallyframe.plans import logs, movies, tags, transactions
+from tallyframe.plans import logs, movies, sessions, tags, transactions
 from tallyframe.plans.parsing import ok_rows, parse_ratings_full, parse_transactions_full
 from tallyframe.plans.sql_parts import TXN_PARSED
 from tallyframe.plans.upserts import (
@@ -342,6 +342,49 @@ def windowed_movie_ratings_result(spark: SparkSession, out_dir: str, landing_dir
     return final.unionByName(pending)
 
 
+# ---------------------------------------------------------------- sessions
+
+EVENT_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint"
+_SESSION_SCHEMA = "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_events bigint"
+
+
+def session_windows(events: DataFrame, gap_seconds: int = sessions.GAP_SECONDS, allowed_lateness: str = "1 day 1 second") -> DataFrame:
+    """Finished user sessions of a stream of events; a repeated delivery counts once.
+
+    An event exactly as late as the allowance is already dropped, so the
+    default, which takes events up to a day late, is a second longer.
+    """
+    timed = events.where("user_id is not null and ts is not null").select("event_id", "user_id", utc_instant("ts").alias("event_time"))
+    return (
+        timed.withWatermark("event_time", allowed_lateness)
+        .dropDuplicates(["event_id", "user_id", "event_time"])
+        .groupBy("user_id", F.session_window("event_time", f"{gap_seconds} seconds"))
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n_events"))
+        .select("user_id", utc_wall("first").alias("session_start"), utc_wall("last").alias("session_end"), "n_events")
+    )
+
+
+def user_sessions_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1, until_caught_up: bool = True
+) -> None:
+    """Write each session once no event that may still arrive can belong to it."""
+    events = read_line_stream(spark, landing_dir, EVENT_SCHEMA, files_per_batch)
+    q = start(session_windows(events), out_dir, checkpoint_dir, _same, "append", "result", until_caught_up)
+    if until_caught_up:
+        run([q])
+
+
+def user_sessions_result(spark: SparkSession, out_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Finished sessions; with ``landing_dir`` also those still open when the input ended."""
+    final = appended(spark, out_dir, "result", _SESSION_SCHEMA)
+    if landing_dir is None:
+        return final
+    closed = final.groupBy("user_id").agg(F.max("session_end").alias("closed"))
+    gap = F.make_dt_interval(secs=F.lit(sessions.GAP_SECONDS))
+    events = spark.read.schema(EVENT_SCHEMA).parquet(landing_dir).join(closed, "user_id", "left")
+    return final.unionByName(sessions.user_sessions(events.where(F.col("closed").isNull() | (F.col("ts") > F.col("closed") + gap))))
+
+
 # ---------------------------------------------------------------- keyed upserts
 
 _UPSERTS = {

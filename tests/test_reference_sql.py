@@ -8,11 +8,11 @@ import os
 import pytest
 
 from tallyframe import queries
-from tallyframe.plans import logs, movies, parsing, settings, staff, tags, transactions, upserts, users
+from tallyframe.plans import logs, movies, parsing, sessions, settings, staff, tags, transactions, upserts, users
 
 from .compare import diff, duck, rows_of_spark, rows_of_sql
 
-PLAN_MODULES = [logs, movies, parsing, settings, staff, tags, transactions, upserts, users]
+PLAN_MODULES = [logs, movies, parsing, sessions, settings, staff, tags, transactions, upserts, users]
 
 
 def reference_sql() -> dict[str, str]:
