@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -185,10 +186,42 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert held_out[0] > 0.9 * held_out[1]
 
 
-def test_class_chances_add_up_to_one():
-    counts = np.random.default_rng(0).integers(0, 4, (8, 8, 8)).astype(float)
-    chances = 10 ** language_model.train(counts, steps=30).reshape(64, 8).astype(float)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+def test_model_learns_thousands_of_words(spark):
+    # Made-up texts in 50 topics of 60 words each: earlier words tell the topic, so the next word is one of 60 and not of 3,000.
+    rng = random.Random(3)
+    texts = [(i, " ".join(f"w{i % 50}x{rng.randrange(60)}" for _ in range(150))) for i in range(3000)]
+    scored = language_model.scored(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 7 != 1)
+    held_out = scored.where("doc_id % 7 = 1").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held_out[0] > 0.8 * held_out[1]
+
+
+def test_chances_of_all_words_add_up_to_one():
+    rng = np.random.default_rng(0)
+    share = rng.dirichlet(np.ones(60))
+    trainer = language_model.Trainer(language_model.grouped(language_model.untrained(share), share), share, 1)
+    line, predicted = rng.integers(0, 60, 2000), np.ones(2000, bool)
+    predicted[: language_model.REACH] = False
+    trainer.learn(line, predicted)
+    assert len(trainer.model.groups) == 8
+    lines = [np.append(line[: language_model.REACH], i) for i in range(60)]
+    last = np.arange(language_model.REACH + 1) == language_model.REACH
+    chances = [10 ** language_model.log_chances(trainer.model, each, last)[0] for each in lines]
+    assert abs(sum(chances) - 1) < 1e-4 and max(chances) > 1.5 * min(chances)
+
+
+def test_word_counts_behind_the_model_match_plain_counting(spark):
+    # Texts made up for the test: repeated rows, odd spaces, capitals, an empty text and none.
+    texts = [(1, "The cat\x0bthe  DOG"), (1, "The cat\x0bthe  DOG"), (2, ""), (3, None), (4, "\u00c4rger the\u00a0cat x"), (5, "bird cat")]
+    rows = language_model.scored(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 5).collect()
+    words = {i: [*re.findall("[^ \t-\r]+", "".join(c.lower() if c.isascii() else c for c in text or "")), None] for i, text in texts}
+    counts = Counter(w for i, _ in texts if i < 5 for w in words[i])
+    total = sum(counts.values())
+    assert sorted(r.doc_id for r in rows) == [1, 1, 2, 3, 4, 5]
+    for r in rows:
+        own = words[r.doc_id]
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
+        assert abs(r.base_score - base) < 1e-9 and r.score < 0
 
 
 def test_shards_are_equal_in_bytes_and_numbered_without_gaps(spark):
