@@ -35,26 +35,36 @@ from tallyframe.streaming.runtime import (
     LINE_SCHEMA,
     TIMED_LINE_SCHEMA,
     appended,
+    batch_partitions,
     latest_per_key,
     read_batch,
     read_batches,
     read_line_stream,
     run,
+    settings_held,
     start,
 )
 
 QUARANTINE = "_quarantine"
 
 
-def _frozen(df: DataFrame) -> DataFrame:
-    """Materialise a static input once, when the job starts (reliable checkpoint)."""
+def _frozen(df: DataFrame, key: str) -> DataFrame:
+    """Materialise a static input once, when the job starts (reliable checkpoint), for joins on ``key``.
+
+    It is dealt and sorted by ``key`` as the micro-batches are, so each batch
+    is merged with it where it lies. A broadcast would send the whole of it
+    through the driver again for every batch.
+    """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
             raise RuntimeError("streaming jobs need spark.checkpoint.dir for their static inputs")
         spark.sparkContext.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    dealt = df.repartition(batch_partitions(spark), key).sortWithinPartitions(key)
+    # An adaptive plan doesn't tell how its rows are dealt, and each join would deal them again.
+    with settings_held(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return dealt.checkpoint(eager=True).hint("merge")
 
 
 def _same(df: DataFrame) -> dict[str, DataFrame]:
@@ -137,7 +147,7 @@ def poorly_rated_stream(
     until_caught_up: bool = True,
 ) -> None:
     """Movies with more than ``more_than`` ratings of '1', with the catalogue read at start."""
-    genres = _frozen(movies.current_genre_strings(movie_lines))
+    genres = _frozen(movies.current_genre_strings(movie_lines), "movie_id")
     lines = read_line_stream(spark, landing_dir, TIMED_LINE_SCHEMA, files_per_batch)
     counts = movies.poorly_rated_counts(lines, more_than).select("movie_id")
 
@@ -173,7 +183,7 @@ def enriched_transactions_stream(
     ``<out>/_quarantine_directory``; rejected transaction lines stream into
     ``<out>/_quarantine``.
     """
-    directory = _frozen(transactions.directory_addresses(user_lines))
+    directory = _frozen(transactions.directory_addresses(user_lines), "cust_id")
     snapshot = os.path.join(out_dir, "_quarantine_directory", f"start=a{uuid.uuid4().hex}")
     transactions.user_rejects(user_lines).write.mode("errorifexists").parquet(snapshot)
     lines = read_line_stream(spark, landing_dir, LINE_SCHEMA, files_per_batch)

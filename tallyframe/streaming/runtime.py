@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -67,6 +68,28 @@ def write_batches(out_dir: str, outputs: Callable[..., dict[str, DataFrame]]):
     return write
 
 
+def batch_partitions(spark: SparkSession) -> int:
+    """Partitions for the shuffles and the state of a stream: one per core, or the session's number if that is smaller.
+
+    A micro-batch holds a few files, and every partition of the state costs a
+    task, a commit and a report to the driver in each batch.
+    """
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(8, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def settings_held(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Set ``values`` for a while. A stream started meanwhile goes on with a copy of them."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    try:
+        for k, v in values.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def start(
     frame: DataFrame,
     out_dir: str,
@@ -75,19 +98,25 @@ def start(
     mode: str = "append",
     name: str = "result",
     until_caught_up: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that writes its micro-batches with :func:`write_batches`.
 
     With ``until_caught_up`` the query processes every file present now and
-    stops (``availableNow``); otherwise it keeps polling for new files.
+    stops (``availableNow``); otherwise it keeps polling for new files. Its
+    shuffles and state have ``partitions`` parts (:func:`batch_partitions` if
+    not given); a checkpoint keeps the number it began with.
     """
+    spark = frame.sparkSession
+    settings = {"spark.sql.shuffle.partitions": str(partitions or batch_partitions(spark))}
     writer = (
         frame.writeStream.outputMode(mode)
         .option("checkpointLocation", os.path.join(checkpoint_dir, name))
         .foreachBatch(write_batches(out_dir, outputs))
     )
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with settings_held(spark, settings):
+        return writer.start()
 
 
 def run(queries: Sequence[StreamingQuery]) -> None:

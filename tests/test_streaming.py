@@ -194,3 +194,31 @@ def test_file_with_an_old_modification_time_is_read(spark, scratch, kind):
     for name in os.listdir(folder):
         os.utime(os.path.join(folder, name), (old, old))
     assert {"1", "2"} <= run()
+
+
+def test_lookup_table_is_joined_where_it_lies(spark):
+    lookup = jobs._frozen(spark.range(50).selectExpr("cast(id as string) k", "id v"), "k")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream
+    try:
+        joined = spark.range(90).selectExpr("cast(id as string) k").join(lookup, "k", "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.where("v is not null").count() == 50
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "Broadcast" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_state_has_a_partition_per_core_at_most(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    land(spark, landing, [["a,b"]])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        jobs.token_frequencies_stream(spark, landing, out, ck)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in os.listdir(os.path.join(ck, "result", "state", "0")) if p.isdigit()]
+    assert len(parts) == max(8, spark.sparkContext.defaultParallelism)
