@@ -249,7 +249,7 @@ def transaction_dedup_stream(
             high = high.select(F.greatest(F.col("last_line"), F.lit(mark)).alias("last_line"))
         return {"result": new.select("txn_id", *[F.col(f"first.{c}").alias(c) for c in _DEDUP_FIELDS]), "_progress": high}
 
-    q = start(firsts, out_dir, checkpoint_dir, outputs, "update", "result", until_caught_up)
+    q = start(firsts, out_dir, checkpoint_dir, outputs, "update", "result", until_caught_up, state_on_disk=True)
     if until_caught_up:
         run([q])
 

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 LINE_SCHEMA = "line_id bigint, src_file string, line string"
 TIMED_LINE_SCHEMA = "line_id bigint, src_file string, arrived_at timestamp_ntz, line string"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_line_stream(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -56,14 +57,21 @@ def batch_folder(out_dir: str, name: str, batch_id: int) -> str:
 def write_batches(out_dir: str, outputs: Callable[..., dict[str, DataFrame]]):
     """A ``foreachBatch`` function writing each named output of a micro-batch to a new folder.
 
-    ``outputs`` takes the batch, or the batch and its id.
+    ``outputs`` takes the batch, or (to write several outputs) the batch and its id.
     """
     takes_id = outputs.__code__.co_argcount >= 2
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        named = outputs(batch, batch_id) if takes_id else outputs(batch)
-        for name, df in named.items():
-            df.write.mode("errorifexists").parquet(batch_folder(out_dir, name, batch_id))
+        if takes_id:
+            # Several outputs: kept, so that the state is read and updated once for all of them.
+            batch.persist()
+        try:
+            named = outputs(batch, batch_id) if takes_id else outputs(batch)
+            for name, df in named.items():
+                df.write.mode("errorifexists").parquet(batch_folder(out_dir, name, batch_id))
+        finally:
+            if takes_id:
+                batch.unpersist()
 
     return write
 
@@ -99,6 +107,7 @@ def start(
     name: str = "result",
     until_caught_up: bool = True,
     partitions: int | None = None,
+    state_on_disk: bool = False,
 ) -> StreamingQuery:
     """Start a query that writes its micro-batches with :func:`write_batches`.
 
@@ -106,9 +115,13 @@ def start(
     stops (``availableNow``); otherwise it keeps polling for new files. Its
     shuffles and state have ``partitions`` parts (:func:`batch_partitions` if
     not given); a checkpoint keeps the number it began with.
+    ``state_on_disk`` is for state that grows with the input: it lies in
+    RocksDB and not in the executors' heap.
     """
     spark = frame.sparkSession
     settings = {"spark.sql.shuffle.partitions": str(partitions or batch_partitions(spark))}
+    if state_on_disk:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
     writer = (
         frame.writeStream.outputMode(mode)
         .option("checkpointLocation", os.path.join(checkpoint_dir, name))

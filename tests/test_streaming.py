@@ -222,3 +222,13 @@ def test_state_has_a_partition_per_core_at_most(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     parts = [p for p in os.listdir(os.path.join(ck, "result", "state", "0")) if p.isdigit()]
     assert len(parts) == max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_several_outputs_of_a_batch_come_from_one_computation(spark, scratch):
+    from tallyframe.streaming.runtime import appended, write_batches
+
+    # Reading the clock per row tells a second computation from the first.
+    timed = spark.range(3).select(F.col("id").alias("k"), F.udf(lambda _: time.time_ns(), "long")("id").alias("t"))
+    write_batches(scratch, lambda b, batch_id: {"one": b, "two": b})(timed, 0)
+    one, two = (as_rows(appended(spark, scratch, name, "k long, t long")) for name in ("one", "two"))
+    assert one == two
