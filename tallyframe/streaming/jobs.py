@@ -282,7 +282,8 @@ def windowed_log_quality_stream(
 ) -> None:
     """Write each hour once the event time seen has passed its end by the allowance."""
     lines = read_line_stream(spark, landing_dir, TIMED_LINE_SCHEMA, files_per_batch)
-    q = start(log_quality_windows(lines), out_dir, checkpoint_dir, _same, "append", "result", until_caught_up)
+    # A few open hours are all the state there is, however many lines arrive.
+    q = start(log_quality_windows(lines), out_dir, checkpoint_dir, _same, "append", "result", until_caught_up, partitions=1)
     if until_caught_up:
         run([q])
 
